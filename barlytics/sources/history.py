@@ -71,3 +71,35 @@ def merge_history(history: DataFrame | None, batches: DataFrame) -> DataFrame:
     incoming = clean_prices(batches)
     merged = incoming if history is None else history.unionByName(incoming)
     return current_bars(merged, cluster_by_symbol=False)
+
+
+def _read_if_exists(spark, path: str, schema):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
+def upsert_history_table(spark, table_path: str, batches: DataFrame) -> int:
+    """Upsert batches into the history table at ``table_path``.
+
+    The table is Parquet partitioned by symbol.  Only the partitions of
+    symbols present in ``batches`` are read, merged and overwritten
+    (dynamic partition overwrite); the merged rows are checkpointed to the
+    shared folder first, so the job never overwrites a path it still reads.
+    Re-running a batch leaves the table unchanged.  Returns the number of
+    touched symbols.
+    """
+    from barlytics.session import cut_lineage
+
+    incoming = clean_prices(batches)
+    existing = _read_if_exists(spark, table_path, incoming.schema)
+    if existing is not None:
+        touched = incoming.select("symbol").distinct()
+        existing = existing.join(touched, "symbol", "left_semi").select(*incoming.columns)
+    merged = cut_lineage(merge_history(existing, incoming), spark)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("symbol").parquet(table_path))
+    return merged.select("symbol").distinct().count()
