@@ -45,7 +45,8 @@ def position_plan(signals: DataFrame, max_open, keys=("symbol",), order="ts") ->
     run = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = (Window.partitionBy(*keys).orderBy(F.col(order).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    df = with_episode(with_next_fill(signals, keys, order), keys, order)
+    df = signals if "fill" in signals.columns else with_next_fill(signals, keys, order)
+    df = with_episode(df, keys, order)
     fillable = (F.col("signal_entry") & F.col("fill").isNotNull()).cast("long")
     df = df.withColumn("_fillable", fillable).withColumn("_cum", F.sum("_fillable").over(run))
     df = df.withColumn("_base", F.last(F.when(F.col("signal_exit"), F.col("_cum") - F.col("_fillable")),
@@ -63,6 +64,17 @@ def position_plan(signals: DataFrame, max_open, keys=("symbol",), order="ts") ->
     return df.drop("_fillable", "_cum", "_base")
 
 
+def signal_rows(signals: DataFrame, keys=("symbol",), order="ts") -> DataFrame:
+    """Only the bars with a signal, each carrying its fill.
+
+    Episodes, ranks and exit fills depend only on entry and exit bars once
+    every bar knows its fill, so the position windows can run on these rows
+    alone: the same result from far fewer rows.
+    """
+    df = signals if "fill" in signals.columns else with_next_fill(signals, keys, order)
+    return df.where(F.col("signal_entry") | F.col("signal_exit"))
+
+
 def admitted_positions(signals: DataFrame, max_open, keys=("symbol",), order="ts") -> DataFrame:
     """One row per entry signal that opens a position, closed or not.
 
@@ -70,7 +82,7 @@ def admitted_positions(signals: DataFrame, max_open, keys=("symbol",), order="ts
     fill_open, and exit_index, exit_ts, exit_open of the closing fill (NULL
     for a position never closed).
     """
-    plan = position_plan(signals, max_open, keys, order)
+    plan = position_plan(signal_rows(signals, keys, order), max_open, keys, order)
     return plan.where("admitted").select(
         *keys, F.col("bar_index").alias("signal_index"), "episode", F.col("entry_rank").alias("rank"),
         F.col("fill.index").alias("fill_index"), F.col("fill.ts").alias("fill_ts"),

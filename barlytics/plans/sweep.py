@@ -2,9 +2,9 @@
 
 The parameter table is a short list of settings.  Each current bar is
 exploded once per distinct lookback (carrying that lookback's rolling low),
-and the runs are joined on the lookback: one row per run and bar, still on
-the symbol partitioning of the bars, so the per-(run, symbol) ledger windows
-need no further shuffle.
+and the runs are joined on the lookback (a broadcast of the checked-size
+parameter table): one row per run and bar.  Those rows are hash-distributed
+by (run, symbol) once, and all per-run windows and aggregates reuse it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barlytics.functions.strength import strength_trading
 from barlytics.operators.bars import rolling_low
 from barlytics.operators.ledger import admitted_positions, price_trades
-from barlytics.operators.performance import with_equity, profit_factor, INF
+from barlytics.operators.performance import with_equity, profit_factor
 from barlytics.plans.common import load_current_bars, finish, instrument_point_values, with_point_value
 from barlytics.plans.history import run_lookbacks
 from barlytics.sources.tables import read_table
@@ -30,37 +30,69 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
 
     Per run: history limited to ``[start_date, end_date)`` when
     ``honor_dates`` (bars indexed from 0 after that limit, so the rolling low
-    warms up again at the start), the run's thresholds, lookback and cap
-    (NULL = no cap), and point value of the run, else of the instrument,
-    else 20.
+    warms up again at the start and no fill lies past the end), the run's
+    thresholds, lookback and cap (NULL = no cap), and point value of the
+    run, else of the instrument, else 20.
+
+    Everything that does not depend on a run is computed once per symbol
+    before the runs are joined: strength, the rolling low of each distinct
+    lookback, the full-history ordinal, the next bar's fill, and the number
+    of bars before each distinct start date.  A run's window is contiguous,
+    so its ordinals are the full ones minus that count, its rolling low is
+    the full-history one wherever the run has seen ``lookback`` bars, and a
+    fill is valid when it lies before the run's end.  After the join only
+    signal bars are kept for the position windows.
     """
     params = read_table(spark, data_dir, "strategy_params")
     lookbacks = run_lookbacks(params)
+    starts = ([r.start_date for r in params.select("start_date").where("start_date is not null")
+               .distinct().collect()] if honor_dates else [])
     runs = params.select("run_id", "entry_threshold", "exit_threshold", "lookback", "max_open",
-                         F.col("point_value").alias("_run_pv"), "start_date", "end_date")
+                         F.col("point_value").alias("_run_pv"),
+                         *([F.col("start_date"), F.col("end_date")] if honor_dates
+                           else [F.lit(None).cast("date").alias("start_date"),
+                                 F.lit(None).cast("date").alias("end_date")]))
     if runs.count() <= MAX_BROADCAST_RUNS:
         runs = F.broadcast(runs)
+    series = Window.partitionBy("symbol").orderBy("ts")
+    whole = Window.partitionBy("symbol")
+    day = F.to_date("ts")
     bars = load_current_bars(spark, data_dir).select(
         "symbol", "ts", "open", "low", strength_trading().alias("strength"),
-        *[rolling_low(n).alias(f"_low_{n}") for n in lookbacks])
+        (F.row_number().over(series) - 1).cast("long").alias("full_index"),
+        *[rolling_low(n).alias(f"_low_{n}") for n in lookbacks],
+        *[F.count_if(day < F.lit(s_)).over(whole).alias(f"_before_{i}") for i, s_ in enumerate(starts)])
+    bars = bars.withColumn("fill", F.lead(F.struct(F.col("full_index").alias("index"), "ts", "open")).over(series))
     per_lookback = F.array(*[F.struct(F.lit(n).cast("int").alias("lookback"), F.col(f"_low_{n}").alias("low_full"))
                              for n in lookbacks])
-    bars = bars.select("symbol", "ts", "open", "low", "strength", F.explode(per_lookback).alias("_lb")).select(
-        "symbol", "ts", "open", "low", "strength", "_lb.lookback", "_lb.low_full")
+    keep = ["symbol", "ts", "open", "low", "strength", "full_index", "fill",
+            *[f"_before_{i}" for i in range(len(starts))]]
+    bars = bars.select(*keep, F.explode(per_lookback).alias("_lb")).select(*keep, "_lb.lookback", "_lb.low_full")
     crossed = bars.join(runs, "lookback")
-    if honor_dates:
-        day = F.to_date("ts")
-        crossed = crossed.where((F.col("start_date").isNull() | (day >= F.col("start_date")))
-                                & (F.col("end_date").isNull() | (day < F.col("end_date"))))
-    crossed = with_point_value(crossed, instrument_point_values(spark, data_dir), F.col("_run_pv"))
-    w = Window.partitionBy(*RUN_KEYS).orderBy("ts")
-    sig = crossed.withColumn("bar_index", (F.row_number().over(w) - 1).cast("long"))
+    in_window = ((F.col("start_date").isNull() | (day >= F.col("start_date")))
+                 & (F.col("end_date").isNull() | (day < F.col("end_date"))))
+    first_index = F.lit(0).cast("long")
+    for i, s_ in enumerate(starts):
+        first_index = F.when(F.col("start_date") == F.lit(s_), F.col(f"_before_{i}")).otherwise(first_index)
+    fill_ok = F.col("fill").isNotNull() & (F.col("end_date").isNull() | (F.to_date("fill.ts") < F.col("end_date")))
+    crossed = crossed.where(in_window).withColumn("_first", first_index.cast("long"))
+    crossed = crossed.withColumns({
+        "bar_index": F.col("full_index") - F.col("_first"),
+        "fill": F.when(fill_ok, F.struct((F.col("fill.index") - F.col("_first")).alias("index"),
+                                         F.col("fill.ts").alias("ts"), F.col("fill.open").alias("open"))),
+    })
     low_n = F.when(F.col("bar_index") >= F.col("lookback") - 1, F.col("low_full"))
-    sig = sig.withColumns({
+    crossed = crossed.withColumns({
         "signal_entry": F.coalesce((F.col("strength") < F.col("entry_threshold")) & (F.col("low") <= low_n),
                                    F.lit(False)),
         "signal_exit": F.coalesce(F.col("strength") > F.col("exit_threshold"), F.lit(False)),
-        "_cap": F.col("max_open")})
+    }).where(F.col("signal_entry") | F.col("signal_exit"))
+    crossed = with_point_value(crossed, instrument_point_values(spark, data_dir), F.col("_run_pv"))
+    # The join multiplies the rows by the number of runs; redistributing by
+    # (run, symbol) lets adaptive execution size the window tasks from the
+    # multiplied signal rows instead of from the bars.
+    sig = crossed.select("run_id", "symbol", "point_value", "ts", "bar_index", "fill", "signal_entry",
+                         "signal_exit", F.col("max_open").alias("_cap")).repartition("run_id", "symbol")
     positions = admitted_positions(sig, F.col("_cap"), RUN_KEYS)
     return price_trades(positions, F.col("point_value"), RUN_KEYS)
 
