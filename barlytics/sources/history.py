@@ -20,6 +20,16 @@ def clean_prices(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS if c in df.columns})
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count.
+
+    Series shuffles name it explicitly: the rows of a symbol are few, but
+    later steps (parameter runs, windows) multiply the work per row, so the
+    partitions must not be merged on the size of the bars alone.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
     """The latest-ingested row of every ``(symbol, ts)``, prices NaN-free.
 
@@ -29,7 +39,7 @@ def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
     250 bars a year), so a symbol's group stays small however much history
     the table holds.
     """
-    df = raw.repartition("symbol") if cluster_by_symbol else raw
+    df = raw.repartition(shuffle_partitions(raw), "symbol") if cluster_by_symbol else raw
     w = Window.partitionBy("symbol", "ts").orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc())
     return clean_prices(
         df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version"))
