@@ -24,7 +24,7 @@ bars AS (
 
 # Default-rule signals: ordinal, strength (0 on a zero range or null input),
 # 10-bar rolling low (full frame of non-null lows), entry and exit flags.
-SIGNALS_CTE = CURRENT_BARS_CTE + """,
+SIGNAL_STEPS = """,
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS bar_index,
          coalesce(CASE WHEN high - low <> 0 THEN (close - low) / (high - low) END, 0.0) AS strength,
@@ -35,9 +35,10 @@ signals AS (
   SELECT *, coalesce(strength < 0.2 AND low <= rolling_low, false) AS signal_entry,
             coalesce(strength > 0.6, false) AS signal_exit
   FROM numbered)"""
+SIGNALS_CTE = CURRENT_BARS_CTE + SIGNAL_STEPS
 
 # Fills, episodes, ranked fillable entries and exit fills of the default rule.
-PLAN_CTE = SIGNALS_CTE + """,
+PLAN_STEPS = """,
 plan AS (
   SELECT *, lead(bar_index) OVER s AS fill_index, lead(ts) OVER s AS fill_ts, lead(open) OVER s AS fill_open,
          sum(CASE WHEN signal_exit THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY ts
@@ -50,6 +51,7 @@ entries AS (
 exits AS (
   SELECT symbol, episode, fill_index AS exit_index, fill_ts AS exit_ts, fill_open AS exit_open
   FROM plan WHERE signal_exit AND fill_index IS NOT NULL)"""
+PLAN_CTE = SIGNALS_CTE + PLAN_STEPS
 
 
 def ledger_select(cap_filter: str, point_value: str = "20") -> str:

@@ -69,8 +69,17 @@ def rows_of_duck(con, sql: str, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:.6e}")
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, (bool, int, float)):
+            out.append((1, v))
+        elif isinstance(v, str):
+            out.append((2, v))
+        else:
+            out.append((3, str(v)))
+    return tuple(out)
 
 
 def assert_same_rows(spark_rows, duck_rows, columns, key_cols=None):
