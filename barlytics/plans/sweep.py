@@ -1,10 +1,9 @@
 """Parameter sweeps: every parameter run on every symbol.
 
-The parameter table is a short list of settings.  Each current bar is
-exploded once per distinct lookback (carrying that lookback's rolling low),
-and the runs are joined on the lookback (a broadcast of the checked-size
-parameter table): one row per run and bar.  Those rows are hash-distributed
-by (run, symbol) once, and all per-run windows and aggregates reuse it.
+The parameter table is a short list of settings, broadcast after a size
+check.  Everything that does not depend on a run is computed once per
+symbol; only entry candidates meet the runs, so the work after the join
+grows with the number of entries, not with bars times runs.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.functions.strength import strength_trading
 from barlytics.operators.bars import rolling_low
-from barlytics.operators.ledger import admitted_positions, price_trades
+from barlytics.operators.ledger import price_trades
 from barlytics.operators.performance import with_equity, profit_factor
 from barlytics.plans.common import load_current_bars, finish, instrument_point_values, with_point_value
 from barlytics.plans.history import run_lookbacks
@@ -34,17 +33,23 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
     thresholds, lookback and cap (NULL = no cap), and point value of the
     run, else of the instrument, else 20.
 
-    Everything that does not depend on a run is computed once per symbol
-    before the runs are joined: strength, the rolling low of each distinct
-    lookback, the full-history ordinal, the next bar's fill, and the number
-    of bars before each distinct start date.  A run's window is contiguous,
-    so its ordinals are the full ones minus that count, its rolling low is
-    the full-history one wherever the run has seen ``lookback`` bars, and a
-    fill is valid when it lies before the run's end.  After the join only
-    signal bars are kept for the position windows.
+    Work that does not depend on a run is done once per symbol, before the
+    runs are joined: strength, the rolling low of each distinct lookback, the
+    full-history ordinal and next-bar fill, the number of bars before each
+    distinct start date, and, for each distinct exit threshold, the running
+    count of exit signals (the episode) and the fill of the nearest later
+    exit.  Exits depend only on their threshold, so after the join only
+    entry rows remain: a run's entries are ranked inside their episode
+    against its cap, and each admitted entry is closed by the precomputed
+    exit fill when that fill lies inside the run's window.  A run's window
+    is contiguous, so its ordinals are the full ones minus the bars before
+    its start, its rolling low is the full-history one once it has seen
+    ``lookback`` bars, and episode numbers differ from the run's own only by
+    a constant.
     """
     params = read_table(spark, data_dir, "strategy_params")
     lookbacks = run_lookbacks(params)
+    exit_levels = sorted(r.exit_threshold for r in params.select("exit_threshold").distinct().collect())
     starts = ([r.start_date for r in params.select("start_date").where("start_date is not null")
                .distinct().collect()] if honor_dates else [])
     runs = params.select("run_id", "entry_threshold", "exit_threshold", "lookback", "max_open",
@@ -55,6 +60,8 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
     if runs.count() <= MAX_BROADCAST_RUNS:
         runs = F.broadcast(runs)
     series = Window.partitionBy("symbol").orderBy("ts")
+    running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("symbol").orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("symbol")
     day = F.to_date("ts")
     bars = load_current_bars(spark, data_dir).select(
@@ -63,37 +70,51 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
         *[rolling_low(n).alias(f"_low_{n}") for n in lookbacks],
         *[F.count_if(day < F.lit(s_)).over(whole).alias(f"_before_{i}") for i, s_ in enumerate(starts)])
     bars = bars.withColumn("fill", F.lead(F.struct(F.col("full_index").alias("index"), "ts", "open")).over(series))
+    exit_flags = {i: F.coalesce(F.col("strength") > F.lit(x), F.lit(False)) for i, x in enumerate(exit_levels)}
+    bars = bars.withColumns({f"_ep_{i}": F.sum(flag.cast("long")).over(running) for i, flag in exit_flags.items()})
+    bars = bars.withColumns({f"_nx_{i}": F.last(F.when(flag, F.col("fill")), ignorenulls=True).over(later)
+                             for i, flag in exit_flags.items()})
     per_lookback = F.array(*[F.struct(F.lit(n).cast("int").alias("lookback"), F.col(f"_low_{n}").alias("low_full"))
                              for n in lookbacks])
-    keep = ["symbol", "ts", "open", "low", "strength", "full_index", "fill",
-            *[f"_before_{i}" for i in range(len(starts))]]
-    bars = bars.select(*keep, F.explode(per_lookback).alias("_lb")).select(*keep, "_lb.lookback", "_lb.low_full")
-    crossed = bars.join(runs, "lookback")
-    in_window = ((F.col("start_date").isNull() | (day >= F.col("start_date")))
-                 & (F.col("end_date").isNull() | (day < F.col("end_date"))))
+    keep = ["symbol", "ts", "strength", "low", "full_index", "fill",
+            *[f"_before_{i}" for i in range(len(starts))],
+            *[f"_ep_{i}" for i in exit_flags], *[f"_nx_{i}" for i in exit_flags]]
+    # Only bars that can be an entry under some run go on to the join.
+    top_entry = params.agg(F.max("entry_threshold")).first()[0]
+    candidates = (bars.where((F.col("strength") < F.lit(top_entry)) & F.col("fill").isNotNull())
+                  .select(*keep, F.explode(per_lookback).alias("_lb"))
+                  .select(*keep, "_lb.lookback", "_lb.low_full")
+                  .where(F.col("low") <= F.col("low_full")))
+    entries = candidates.join(runs, "lookback")
     first_index = F.lit(0).cast("long")
     for i, s_ in enumerate(starts):
         first_index = F.when(F.col("start_date") == F.lit(s_), F.col(f"_before_{i}")).otherwise(first_index)
-    fill_ok = F.col("fill").isNotNull() & (F.col("end_date").isNull() | (F.to_date("fill.ts") < F.col("end_date")))
-    crossed = crossed.where(in_window).withColumn("_first", first_index.cast("long"))
-    crossed = crossed.withColumns({
-        "bar_index": F.col("full_index") - F.col("_first"),
-        "fill": F.when(fill_ok, F.struct((F.col("fill.index") - F.col("_first")).alias("index"),
-                                         F.col("fill.ts").alias("ts"), F.col("fill.open").alias("open"))),
-    })
-    low_n = F.when(F.col("bar_index") >= F.col("lookback") - 1, F.col("low_full"))
-    crossed = crossed.withColumns({
-        "signal_entry": F.coalesce((F.col("strength") < F.col("entry_threshold")) & (F.col("low") <= low_n),
-                                   F.lit(False)),
-        "signal_exit": F.coalesce(F.col("strength") > F.col("exit_threshold"), F.lit(False)),
-    }).where(F.col("signal_entry") | F.col("signal_exit"))
-    crossed = with_point_value(crossed, instrument_point_values(spark, data_dir), F.col("_run_pv"))
-    # The join multiplies the rows by the number of runs; redistributing by
-    # (run, symbol) lets adaptive execution size the window tasks from the
-    # multiplied signal rows instead of from the bars.
-    sig = crossed.select("run_id", "symbol", "point_value", "ts", "bar_index", "fill", "signal_entry",
-                         "signal_exit", F.col("max_open").alias("_cap")).repartition("run_id", "symbol")
-    positions = admitted_positions(sig, F.col("_cap"), RUN_KEYS)
+    episode, next_exit = F.lit(None).cast("long"), F.lit(None)
+    for i, x in enumerate(exit_levels):
+        episode = F.when(F.col("exit_threshold") == F.lit(x), F.col(f"_ep_{i}")).otherwise(episode)
+        next_exit = F.when(F.col("exit_threshold") == F.lit(x), F.col(f"_nx_{i}")).otherwise(next_exit)
+
+    def inside(ts_col):
+        return F.col("end_date").isNull() | (F.to_date(ts_col) < F.col("end_date"))
+
+    entries = entries.where(
+        (F.col("strength") < F.col("entry_threshold"))
+        & (F.col("start_date").isNull() | (day >= F.col("start_date"))) & inside("ts") & inside("fill.ts"))
+    entries = entries.withColumn("_first", first_index.cast("long")).where(
+        F.col("full_index") - F.col("_first") >= F.col("lookback") - 1)
+    entries = with_point_value(entries, instrument_point_values(spark, data_dir), F.col("_run_pv"))
+    entries = entries.select("run_id", "symbol", "point_value", "ts", "fill", "_first", "max_open",
+                             episode.alias("episode"), next_exit.alias("_exit"), F.col("end_date"))
+    ranked = entries.withColumn("rank", F.row_number().over(
+        Window.partitionBy(*RUN_KEYS, "episode").orderBy("ts")))
+    admitted = ranked.where(F.col("max_open").isNull() | (F.col("rank") <= F.col("max_open")))
+    exit_ok = F.col("_exit").isNotNull() & inside("_exit.ts")
+    positions = admitted.select(
+        *RUN_KEYS,
+        (F.col("fill.index") - F.col("_first")).alias("fill_index"), F.col("fill.ts").alias("fill_ts"),
+        F.col("fill.open").alias("fill_open"),
+        F.when(exit_ok, F.col("_exit.index") - F.col("_first")).alias("exit_index"),
+        F.when(exit_ok, F.col("_exit.ts")).alias("exit_ts"), F.when(exit_ok, F.col("_exit.open")).alias("exit_open"))
     return price_trades(positions, F.col("point_value"), RUN_KEYS)
 
 

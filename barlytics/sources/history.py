@@ -33,16 +33,19 @@ def shuffle_partitions(df: DataFrame) -> int:
 def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
     """The latest-ingested row of every ``(symbol, ts)``, prices NaN-free.
 
-    With ``cluster_by_symbol`` the rows are hash-partitioned by symbol before
-    the version pick, so the pick and every later per-symbol window share one
-    shuffle and one sort.  A daily series is bounded by the calendar (about
-    250 bars a year), so a symbol's group stays small however much history
-    the table holds.
+    The version pick is an aggregate on ``(symbol, ts)`` with a map-side
+    partial step, so repeated copies of a bar collapse before any shuffle
+    and no symbol's raw copies gather in one task.  With
+    ``cluster_by_symbol`` the one-row-per-bar result is then hash-partitioned
+    by symbol for the per-series windows; a daily series is bounded by the
+    calendar (about 250 bars a year), whatever the table's size.
     """
-    df = raw.repartition(shuffle_partitions(raw), "symbol") if cluster_by_symbol else raw
-    w = Window.partitionBy("symbol", "ts").orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc())
-    return clean_prices(
-        df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version"))
+    values = [c for c in raw.columns if c not in ("symbol", "ts")]
+    picked = (raw.groupBy("symbol", "ts")
+              .agg(F.max_by(F.struct(*values), F.struct("ingested_at", "batch_id")).alias("_v"))
+              .select("symbol", "ts", *[F.col(f"_v.{c}").alias(c) for c in values]))
+    picked = clean_prices(picked)
+    return picked.repartition(shuffle_partitions(picked), "symbol") if cluster_by_symbol else picked
 
 
 def bars_as_of(raw: DataFrame, as_of, cluster_by_symbol: bool = True) -> DataFrame:

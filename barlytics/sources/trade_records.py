@@ -14,12 +14,14 @@ TRADE_KEY = ("run_id", "symbol", "entry_index")
 def saved_trades(trade_records: DataFrame, cluster_by=("run_id", "symbol")) -> DataFrame:
     """The saved trades with repeated rows collapsed.
 
-    The rows are hash-partitioned by ``cluster_by`` first; as the key is a
-    prefix of the trade key, the de-duplication and the later per-ledger
-    windows and aggregates run on that one shuffle.
+    The de-duplication is an aggregate on the trade key with a map-side
+    partial step, so copies collapse before the shuffle.  With
+    ``cluster_by`` the unique trades are then hash-partitioned by it (a
+    prefix of the trade key), and the per-ledger windows and aggregates that
+    follow reuse that one partitioning.
     """
-    df = trade_records.repartition(*cluster_by) if cluster_by else trade_records
-    return df.dropDuplicates(list(TRADE_KEY))
+    unique = trade_records.dropDuplicates(list(TRADE_KEY))
+    return unique.repartition(*cluster_by) if cluster_by else unique
 
 
 def flag_trades(trades: DataFrame) -> DataFrame:
