@@ -79,33 +79,41 @@ def bar_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars the vendor revised: versions, first and last ingest, first and current close.
 
     A version is a distinct (open, high, low, close, volume); NULL equals
-    NULL and NaN equals NaN.  Rows are clustered by symbol once, so the
-    distinct count and the per-bar aggregate share that shuffle.
+    NULL and NaN equals NaN (grouping normalises NaN).  Rows are first
+    aggregated per version, so repeated copies collapse map-side, and only
+    one row per version meets the per-bar aggregate.
     """
-    raw = read_table(spark, data_dir, "daily_bars").repartition("symbol")
+    raw = read_table(spark, data_dir, "daily_bars")
     close = nan_to_null("close")
-    return (raw.groupBy("symbol", "ts").agg(
-        F.count_distinct(F.struct("open", "high", "low", "close", "volume")).alias("versions"),
-        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"),
-        F.min_by(close, "ingested_at").alias("first_close"), F.max_by(close, "ingested_at").alias("last_close"))
+    versions = raw.groupBy("symbol", "ts", "open", "high", "low", "close", "volume").agg(
+        F.min("ingested_at").alias("_first_at"), F.max("ingested_at").alias("_last_at"),
+        F.min_by(close, "ingested_at").alias("_first_close"), F.max_by(close, "ingested_at").alias("_last_close"))
+    return (versions.groupBy("symbol", "ts").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_first_at").alias("first_ingested_at"), F.max("_last_at").alias("last_ingested_at"),
+        F.min_by("_first_close", "_first_at").alias("first_close"),
+        F.max_by("_last_close", "_last_at").alias("last_close"))
         .where(F.col("versions") >= 2))
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol data quality counts of daily bars before backtesting.
 
-    One pass over the raw rows clustered by symbol: per bar the current
-    version, the number of raw and distinct rows and of distinct versions;
-    then per symbol the sums.
+    Nested aggregates, each with a map-side partial step: distinct raw rows
+    with their copy counts, then versions per bar, then bars, then symbols.
+    Repeated copies collapse before any shuffle, so no symbol's raw rows
+    gather in one task.
     """
-    raw = read_table(spark, data_dir, "daily_bars").repartition("symbol")
+    raw = read_table(spark, data_dir, "daily_bars")
     prices = ("open", "high", "low", "close")
-    per_bar = raw.groupBy("symbol", "ts").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*raw.columns)).alias("_distinct_rows"),
-        F.count_distinct(F.struct("open", "high", "low", "close", "volume")).alias("_versions"),
-        F.max_by(F.struct(*[nan_to_null(c).alias(c) for c in prices]),
-                 F.struct("ingested_at", "batch_id")).alias("_cur"))
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = rows.groupBy("symbol", "ts", "open", "high", "low", "close", "volume").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
+        F.max(F.struct("ingested_at", "batch_id")).alias("_seen"))
+    per_bar = versions.groupBy("symbol", "ts").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct_rows").alias("_distinct_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.max_by(F.struct(*[nan_to_null(c).alias(c) for c in prices]), "_seen").alias("_cur"))
     o, h, l, c = (F.col(f"_cur.{p}") for p in prices)
     complete = o.isNotNull() & h.isNotNull() & l.isNotNull() & c.isNotNull()
     return per_bar.groupBy("symbol").agg(
