@@ -83,3 +83,25 @@ def prints_to_bars(prints: DataFrame, bucket: F.Column, bucket_name: str) -> Dat
                  F.min("price").alias("low"), F.max_by("price", order_key).alias("close"),
                  F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("volume"),
                  F.count(F.lit(1)).alias("prints")))
+
+
+INTERVALS = {"1m": "1 minute", "2m": "2 minutes", "5m": "5 minutes", "15m": "15 minutes", "30m": "30 minutes",
+             "60m": "60 minutes", "90m": "90 minutes", "1h": "1 hour"}
+
+
+def interval_bucket(interval: str, ts: str = "ts") -> F.Column:
+    """Bucket of a bar interval: minutes and hours from the epoch, days and
+    longer as calendar dates ('1d' day, '1wk' Monday week, '1mo' month, '3mo'
+    quarter), all in UTC."""
+    if interval in INTERVALS:
+        return F.window(ts, INTERVALS[interval]).start
+    calendar = {"1d": F.to_date(ts), "1wk": week_start(ts), "1mo": month_start(ts),
+                "3mo": F.trunc(F.to_date(ts), "quarter")}
+    if interval not in calendar:
+        raise ValueError(f"unsupported bar interval {interval!r}")
+    return calendar[interval]
+
+
+def prints_to_interval_bars(prints: DataFrame, interval: str) -> DataFrame:
+    """OHLC bars of prints for a bar interval such as '1m', '1h', '1d' or '1wk'."""
+    return prints_to_bars(prints, interval_bucket(interval), "bucket")

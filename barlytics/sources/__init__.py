@@ -7,14 +7,16 @@ from barlytics.sources.history import (
 from barlytics.sources.prints import current_prints
 from barlytics.sources.bar_files import (
     latest_downloads, file_layouts, audit_bar_files, parse_bar_files, BarFileError,
-    require_bar_columns, typed_lines, rejected_files, last_line_bars,
+    require_bar_columns, typed_lines, rejected_files, last_line_bars, read_csv_folder, normalize_columns,
+    parse_bar_time,
 )
-from barlytics.sources.trade_records import saved_trades, flag_trades
+from barlytics.sources.trade_records import saved_trades, flag_trades, read_ledger_csv
 from barlytics.sources.sinks import write_table
 
 __all__ = [
     "read_table", "instruments_by_symbol", "strategy_runs", "PRICE_COLUMNS", "clean_prices",
     "current_bars", "bars_as_of", "select_history", "merge_history", "current_prints",
     "latest_downloads", "file_layouts", "audit_bar_files", "parse_bar_files", "BarFileError",
-    "require_bar_columns", "typed_lines", "rejected_files", "last_line_bars", "saved_trades", "flag_trades", "write_table",
+    "require_bar_columns", "typed_lines", "rejected_files", "last_line_bars", "read_csv_folder", "normalize_columns", "parse_bar_time", "read_ledger_csv",
+    "saved_trades", "flag_trades", "write_table",
 ]

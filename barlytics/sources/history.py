@@ -58,12 +58,30 @@ def bars_as_of(raw: DataFrame, as_of, cluster_by_symbol: bool = True) -> DataFra
     return current_bars(known, cluster_by_symbol)
 
 
-def select_history(bars: DataFrame, start=None, end=None, symbols=None) -> DataFrame:
+PERIODS = {"1d": "1 day", "5d": "5 days", "1mo": "1 month", "3mo": "3 months", "6mo": "6 months",
+           "1y": "1 year", "2y": "2 years", "5y": "5 years", "10y": "10 years"}
+
+
+def select_history(bars: DataFrame, start=None, end=None, symbols=None, period: str | None = None,
+                   as_of=None) -> DataFrame:
     """Bars with ``start <= ts < end`` (each bound optional), before indicators.
 
-    Apply this before any window: indicators computed afterwards start their
-    warm-up at the first bar of the window.
+    A ``period`` ('1mo', '1y', ..., or 'max' for everything) wins over the
+    dates and counts back from ``as_of`` (exclusive end, required with a
+    period other than 'max').  With neither a period nor both dates the
+    window is one year back from ``as_of`` when it is given.  Apply this
+    before any window: indicators computed afterwards start their warm-up at
+    the first bar of the window.
     """
+    if period is not None or (as_of is not None and (start is None or end is None)):
+        period = period or "1y"
+        if period == "max":
+            start = end = None
+        else:
+            if as_of is None:
+                raise ValueError("a period needs an explicit as_of time")
+            end = F.lit(as_of).cast("timestamp")
+            start = end - F.expr(f"INTERVAL {PERIODS[period]}")
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("ts") >= F.lit(start).cast("timestamp"))

@@ -37,3 +37,17 @@ def flag_trades(trades: DataFrame) -> DataFrame:
                | (F.col("exit_date") < F.col("entry_date"))
                | ~F.coalesce(F.col("result").isin("win", "loss"), F.lit(False)))
     return trades.withColumn("valid", ~F.coalesce(invalid, F.lit(False)))
+
+
+LEDGER_CSV_SCHEMA = ("symbol string, entry_date timestamp, entry_price decimal(18,2), entry_index long, "
+                     "exit_date timestamp, exit_price decimal(18,2), exit_index long, pnl_points decimal(18,2), "
+                     "pnl_dollars decimal(18,2), result string")
+
+
+def read_ledger_csv(spark, path: str, schema: str = LEDGER_CSV_SCHEMA) -> DataFrame:
+    """Reload a ledger written as headed CSV, with a fixed schema.
+
+    An empty ledger (a header only, or no file) gives no rows, not an error.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
+            .option("recursiveFileLookup", "true").csv(path))

@@ -114,3 +114,62 @@ def test_saved_trades_collapse_copies_and_flag_bad_rows(spark):
             (1, "A", d(6), 10.0, 5, d(7), 9.0, 6, -1.0, -20.0, "LOSS", d(9))]
     got = {r.entry_index: r.valid for r in flag_trades(saved_trades(spark.createDataFrame(rows, TRADES_SCHEMA))).collect()}
     assert got == {0: True, 2: False, 4: False, 5: False}
+
+
+def test_read_csv_folder_parses_like_the_table(spark, tmp_path):
+    folder = tmp_path / "data"
+    folder.mkdir()
+    # Made-up CSV downloads for the test, one per instrument.
+    (folder / "^NN.csv").write_text(LOWER)
+    (folder / "DT=F.csv").write_text(DATETIME)
+    (folder / "BAD.csv").write_text(NO_LOW)
+    from barlytics.sources.bar_files import read_csv_folder
+    bars, rejected = parse_bar_files(read_csv_folder(spark, str(folder)))
+    assert sorted({r.symbol for r in bars.collect()}) == ["DT=F", "^NN"]
+    assert bars.where("symbol = '^NN'").count() == 2
+    assert [r.path.split("/")[-1] for r in rejected.collect()] == ["BAD.csv"]
+
+
+def test_normalize_columns_and_bar_time(spark):
+    from barlytics.sources.bar_files import normalize_columns, parse_bar_time
+    df = spark.createDataFrame([("2021-09-02 00:00:00-04:00", 1.0, 2.0, 0.5, 1.5)],
+                               " Datetime string, OPEN double, High double, low double, Close  double")
+    out = parse_bar_time(normalize_columns(df))
+    assert {"open", "high", "low", "close", "ts"} <= set(out.columns)
+    assert str(out.first().ts) == "2021-09-02 04:00:00"
+    with pytest.raises(BarFileError):
+        normalize_columns(df.drop("low"))
+
+
+def test_select_history_by_period(spark):
+    from barlytics.sources.history import select_history
+    rows = [("A", dt.datetime(2024, m, 1, 5), 1.0) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, close double")
+    assert select_history(df, period="3mo", as_of="2024-12-01 00:00:00").count() == 3
+    assert select_history(df, period="max").count() == 12
+    assert select_history(df, "2024-03-01", "2024-05-01").count() == 2
+    with pytest.raises(ValueError):
+        select_history(df, period="1y")
+
+
+def test_ledger_csv_round_trip(spark, sf_small, out_dir):
+    from barlytics.plans.backtest import trade_ledger_run
+    from barlytics.sources.sinks import write_table
+    from barlytics.sources.trade_records import read_ledger_csv
+    ledger = trade_ledger_run(spark, sf_small)
+    write_table(ledger, f"{out_dir}/ledger_csv", fmt="csv", sort_within=("symbol", "exit_index", "entry_index"))
+    back = read_ledger_csv(spark, f"{out_dir}/ledger_csv")
+    assert back.count() == ledger.count() > 0
+    assert back.exceptAll(ledger).count() == 0 and ledger.exceptAll(back).count() == 0
+
+
+def test_interval_bars_of_prints(spark):
+    from barlytics.operators.bars import prints_to_interval_bars
+    t = dt.datetime(2024, 3, 1, 14, 0, 30)
+    rows = [(k, "A", t + dt.timedelta(minutes=7 * k), 10.0 + k, 1, "V", None, t) for k in range(10)]
+    prints = spark.createDataFrame(rows, PRINTS_SCHEMA)
+    hourly = {r.bucket.hour: (r.open, r.close, r.prints) for r in prints_to_interval_bars(prints, "1h").collect()}
+    assert hourly == {14: (10.0, 18.0, 9), 15: (19.0, 19.0, 1)}
+    assert prints_to_interval_bars(prints, "1d").count() == 1
+    with pytest.raises(ValueError):
+        prints_to_interval_bars(prints, "7x")
