@@ -166,7 +166,10 @@ def walk_forward_selection(spark: SparkSession, data_dir: str, train_years: int
     targets = F.sequence(F.col("year") + 1, F.col("year") + train_years)
     scores = (yearly.select("run_id", "symbol", F.explode(targets).alias("target"), "points")
               .groupBy("run_id", "symbol", "target").agg(F.sum("points").alias("score")))
-    bar_years = (load_current_bars(spark, data_dir).select("symbol", F.year("ts").alias("target")).distinct())
+    # Every (symbol, ts) of the raw rows has a current bar, so the years with
+    # a bar come straight from the raw rows, with a map-side distinct.
+    bar_years = (read_table(spark, data_dir, "daily_bars").select("symbol", F.year("ts").alias("target"))
+                 .distinct())
     candidates = scores.join(bar_years, ["symbol", "target"])
     best = candidates.groupBy("symbol", "target").agg(
         F.max_by(F.struct("run_id", "score"), F.struct(F.col("score"), -F.col("run_id"))).alias("_best"))
