@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Every day, year and minute the library derives is a UTC one, so reading
+    a table pins the session time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
