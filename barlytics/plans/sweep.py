@@ -15,7 +15,6 @@ from barlytics.operators.bars import rolling_low
 from barlytics.operators.ledger import price_trades
 from barlytics.operators.performance import with_equity, profit_factor
 from barlytics.plans.common import load_current_bars, finish, instrument_point_values, with_point_value
-from barlytics.plans.history import run_lookbacks
 from barlytics.sources.tables import read_table
 
 # Most parameter sets a sweep broadcasts to every task; larger grids are
@@ -48,16 +47,19 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
     a constant.
     """
     params = read_table(spark, data_dir, "strategy_params")
-    lookbacks = run_lookbacks(params)
-    exit_levels = sorted(r.exit_threshold for r in params.select("exit_threshold").distinct().collect())
-    starts = ([r.start_date for r in params.select("start_date").where("start_date is not null")
-               .distinct().collect()] if honor_dates else [])
+    # One small job reads the settings the plan is shaped by.
+    facts = params.agg(F.count(F.lit(1)).alias("runs"), F.collect_set("lookback").alias("lookbacks"),
+                       F.collect_set("exit_threshold").alias("exits"), F.collect_set("start_date").alias("starts"),
+                       F.max("entry_threshold").alias("top_entry")).first()
+    lookbacks = sorted(facts["lookbacks"])
+    exit_levels = sorted(facts["exits"])
+    starts = sorted(facts["starts"]) if honor_dates else []
     runs = params.select("run_id", "entry_threshold", "exit_threshold", "lookback", "max_open",
                          F.col("point_value").alias("_run_pv"),
                          *([F.col("start_date"), F.col("end_date")] if honor_dates
                            else [F.lit(None).cast("date").alias("start_date"),
                                  F.lit(None).cast("date").alias("end_date")]))
-    if runs.count() <= MAX_BROADCAST_RUNS:
+    if facts["runs"] <= MAX_BROADCAST_RUNS:
         runs = F.broadcast(runs)
     series = Window.partitionBy("symbol").orderBy("ts")
     running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -80,7 +82,7 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
             *[f"_before_{i}" for i in range(len(starts))],
             *[f"_ep_{i}" for i in exit_flags], *[f"_nx_{i}" for i in exit_flags]]
     # Only bars that can be an entry under some run go on to the join.
-    top_entry = params.agg(F.max("entry_threshold")).first()[0]
+    top_entry = facts["top_entry"]
     candidates = (bars.where((F.col("strength") < F.lit(top_entry)) & F.col("fill").isNotNull())
                   .select(*keep, F.explode(per_lookback).alias("_lb"))
                   .select(*keep, "_lb.lookback", "_lb.low_full")
