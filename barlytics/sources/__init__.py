@@ -14,9 +14,9 @@ from barlytics.sources.trade_records import saved_trades, flag_trades, read_ledg
 from barlytics.sources.sinks import write_table
 
 __all__ = [
-    "read_table", "instruments_by_symbol", "strategy_runs", "PRICE_COLUMNS", "clean_prices",
-    "current_bars", "bars_as_of", "select_history", "merge_history", "current_prints",
-    "latest_downloads", "file_layouts", "audit_bar_files", "parse_bar_files", "BarFileError",
-    "require_bar_columns", "typed_lines", "rejected_files", "last_line_bars", "read_csv_folder", "normalize_columns", "parse_bar_time", "read_ledger_csv",
-    "saved_trades", "flag_trades", "write_table",
+    "read_table", "instruments_by_symbol", "strategy_runs", "PRICE_COLUMNS", "clean_prices", "current_bars",
+    "bars_as_of", "select_history", "merge_history", "current_prints", "latest_downloads", "file_layouts",
+    "audit_bar_files", "parse_bar_files", "BarFileError", "require_bar_columns", "typed_lines",
+    "rejected_files", "last_line_bars", "read_csv_folder", "normalize_columns", "parse_bar_time",
+    "read_ledger_csv", "saved_trades", "flag_trades", "write_table",
 ]
