@@ -203,6 +203,10 @@ SELECT_HISTORY_SQL = "WITH" + CURRENT_BARS_CTE + """
 SELECT symbol, ts, open, high, low, close, volume FROM bars
 WHERE ts >= TIMESTAMP '2010-01-04 00:00:00' AND ts < TIMESTAMP '2020-01-02 00:00:00'"""
 
+HISTORY_PERIOD_SQL = "WITH" + CURRENT_BARS_CTE + """
+SELECT symbol, ts, open, high, low, close, volume FROM bars
+WHERE ts >= TIMESTAMP '2026-02-15 00:00:00' - INTERVAL 1 YEAR AND ts < TIMESTAMP '2026-02-15 00:00:00'"""
+
 HISTORY_AS_OF_SQL = "WITH" + CURRENT_BARS_CTE.replace(
     "FROM daily_bars)", "FROM daily_bars WHERE ingested_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00')") + """
 SELECT symbol, ts, open, high, low, close, volume, batch_id FROM bars"""

@@ -75,6 +75,19 @@ def select_history(spark: SparkSession, data_dir: str, start: str = "2010-01-04
     return select_window(bars, start, end).select("symbol", "ts", "open", "high", "low", "close", "volume")
 
 
+def history_period(spark: SparkSession, data_dir: str, period: str = "1y",
+                   as_of: str = "2026-02-15 00:00:00") -> DataFrame:
+    """Current bars of the last ``period`` before ``as_of`` (UTC, exclusive).
+
+    The downloader's period argument ('1mo', '1y', ..., 'max') applied to the
+    history: a backtest over "the last year" sees exactly these bars, and
+    its indicators warm up from the first of them.
+    """
+    bars = load_current_bars(spark, data_dir, cluster_by_symbol=False)
+    return select_window(bars, period=period, as_of=as_of).select(
+        "symbol", "ts", "open", "high", "low", "close", "volume")
+
+
 def bar_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars the vendor revised: versions, first and last ingest, first and current close.
 
