@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barlytics.operators.bars import prints_to_bars
 from barlytics.operators.ledger import admitted_positions, price_trades
+from barlytics.operators.long_series import ledger_splitting_long_series, long_series_keys
 from barlytics.operators.performance import performance_summary
 from barlytics.operators.signals import with_signals
 from barlytics.params import DEFAULT_PARAMS
@@ -56,12 +57,17 @@ def intraday_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rule on one-minute print bars of every symbol.
 
     Minutes without prints do not exist, so the next bar is the next minute
-    that traded.  A symbol's minute series is bounded by its trading minutes
-    (about 1,400 a day), whatever the print volume.
+    that traded.  The hot futures symbol's minute series is the longest
+    series in the library: a series that may exceed a million minutes runs per
+    (symbol, UTC month) chunk (at most about 45,000 minutes), carrying its
+    state across months through small per-month tables, and every other
+    series runs the plain per-symbol windows.
     """
-    bars = minute_print_bars(load_prints(spark, data_dir)).withColumnRenamed("minute", "ts").repartition("symbol")
-    signals = with_signals(bars, DEFAULT_PARAMS)
-    return price_trades(admitted_positions(signals, DEFAULT_PARAMS.max_open), DEFAULT_PARAMS.point_value)
+    bars = minute_print_bars(load_prints(spark, data_dir)).withColumnRenamed("minute", "ts")
+    # A symbol has no more minute bars than prints, so the print count finds
+    # every series that may be long.
+    long_keys = long_series_keys(read_table(spark, data_dir, "ticks").select("symbol"))
+    return ledger_splitting_long_series(bars, F.trunc(F.to_date("ts"), "month"), long_keys, DEFAULT_PARAMS)
 
 
 def tick_bar_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -63,4 +64,9 @@ def cut_lineage(df, spark: SparkSession | None = None):
     sc = spark.sparkContext
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(f"{shared_dir(spark)}/barlytics-checkpoints")
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed rows
+    # instead of computing them a second time.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
