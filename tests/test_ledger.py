@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.operators.ledger import trade_ledger, admitted_positions, position_plan
+from barlytics.operators.ledger import trade_ledger, admitted_positions
 from barlytics.operators.performance import with_equity, performance_summary, yearly_performance
 from barlytics.operators.signals import with_signals
 from barlytics.params import StrategyParams

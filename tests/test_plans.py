@@ -5,7 +5,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from barlytics.operators.ledger import trade_ledger
 from barlytics.operators.signals import with_signals

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from barlytics.sources.bar_files import parse_bar_files, audit_bar_files, require_bar_columns, BarFileError
 from barlytics.sources.history import merge_history, bars_as_of, upsert_history_table
