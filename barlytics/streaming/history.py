@@ -53,6 +53,22 @@ def start_signal_stream(spark: SparkSession, landing_dir: str, root: str, checkp
     return start_batches(stream, handle, checkpoint_dir, "daily_signals", available_now)
 
 
+def apply_ledger_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, schema,
+                       params: StrategyParams = DEFAULT_PARAMS) -> None:
+    """Apply one micro-batch of download rows to the ledger under ``root``.
+
+    The batch is upserted into the history, then the ledgers of the symbols
+    it touches are recomputed from their whole series and written as epoch
+    ``batch_id``.  Both steps are idempotent, so replaying a batch after a
+    stop at any point between or inside them gives the same ledger.
+    """
+    history_path = f"{root}/history"
+    upsert_history_table(spark, history_path, batch)
+    bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
+    ledger = price_trades(admitted_positions(with_signals(bars, params), params.max_open), params.point_value)
+    write_epoch(ledger, touched, f"{root}/ledger", batch_id)
+
+
 def start_ledger_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, schema,
                         params: StrategyParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
@@ -62,13 +78,8 @@ def start_ledger_stream(spark: SparkSession, landing_dir: str, root: str, checkp
     committed batch, and a batch interrupted mid-run is replayed into the
     same epoch, so no position is lost or written twice.
     """
-    history_path = f"{root}/history"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_history_table(spark, history_path, batch)
-        bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
-        ledger = price_trades(admitted_positions(with_signals(bars, params), params.max_open), params.point_value)
-        write_epoch(ledger, touched, f"{root}/ledger", batch_id)
+        apply_ledger_batch(spark, root, batch, batch_id, schema, params)
 
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     return start_batches(stream, handle, checkpoint_dir, "ledger", available_now)
