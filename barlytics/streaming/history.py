@@ -37,17 +37,27 @@ def start_history_merge(spark: SparkSession, landing_dir: str, history_path: str
     return start_batches(stream, handle, checkpoint_dir, "history_merge", available_now)
 
 
+def apply_signal_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, schema,
+                       params: StrategyParams = DEFAULT_PARAMS) -> None:
+    """Apply one micro-batch of download rows to the signal table under ``root``.
+
+    The touched symbols' signals are recomputed from their whole series and
+    written as epoch ``batch_id``; a signal that a late or revised bar
+    invalidates is retracted because its symbol's newer epoch lacks it.
+    """
+    history_path = f"{root}/history"
+    upsert_history_table(spark, history_path, batch)
+    bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
+    sig = with_signals(bars, params).where(F.col("signal_entry") | F.col("signal_exit"))
+    write_epoch(sig.select(*SIGNAL_COLUMNS), touched, f"{root}/signals", batch_id)
+
+
 def start_signal_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, schema,
                         params: StrategyParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Keep entry and exit signals current; a later batch can retract a signal."""
-    history_path = f"{root}/history"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_history_table(spark, history_path, batch)
-        bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
-        sig = with_signals(bars, params).where(F.col("signal_entry") | F.col("signal_exit"))
-        write_epoch(sig.select(*SIGNAL_COLUMNS), touched, f"{root}/signals", batch_id)
+        apply_signal_batch(spark, root, batch, batch_id, schema, params)
 
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     return start_batches(stream, handle, checkpoint_dir, "daily_signals", available_now)

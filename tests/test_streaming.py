@@ -27,3 +27,19 @@ def test_ledger_batches_survive_replay_and_mid_batch_stop(spark, sf_small, tmp_p
     want = trade_ledger(with_signals(load_current_bars(spark, sf_small)), 3)
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_signal_batches_match_the_whole_table_in_any_order(spark, sf_small, tmp_path):
+    from barlytics.streaming.history import apply_signal_batch, current_signals
+    raw = read_table(spark, sf_small, "daily_bars")
+    cut = raw.approxQuantile("batch_id", [0.5], 0.0)[0]
+    first, second = raw.where(F.col("batch_id") <= cut), raw.where(F.col("batch_id") > cut)
+    root = str(tmp_path / "signals")
+    # Later batches land first, then the earlier ones arrive late.
+    apply_signal_batch(spark, root, second, 0, raw.schema)
+    apply_signal_batch(spark, root, first, 1, raw.schema)
+    got = current_signals(spark, root)
+    want = (with_signals(load_current_bars(spark, sf_small)).where("signal_entry or signal_exit")
+            .select(*got.columns))
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
