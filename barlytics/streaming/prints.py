@@ -34,30 +34,39 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("trade_condition").isNull() | (F.col("trade_condition") != "X"))
 
 
+def apply_print_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of prints to the print state and minute bars under ``root``.
+
+    The scopes of the batch's prints and of earlier versions of the same
+    prints are rebuilt and written as epoch ``batch_id``; replaying a batch
+    rewrites the same epoch, so no print is lost or counted twice.
+    """
+    state_root, bars_root = f"{root}/prints", f"{root}/minute_bars"
+    incoming = batch.select(*PRINT_COLUMNS).withColumn("day", F.to_date("ts"))
+    state = read_current(spark, state_root, SCOPE, before_epoch=batch_id)
+    scopes = incoming.select(*SCOPE)
+    if state is not None:
+        bounds = incoming.agg(F.min("trade_id"), F.max("trade_id")).first()
+        ids = incoming.select("trade_id").distinct()
+        earlier = (state.where(F.col("trade_id").between(bounds[0], bounds[1]))
+                   .join(ids, "trade_id", "left_semi"))
+        scopes = scopes.unionByName(earlier.select(*SCOPE))
+    scopes = scopes.distinct()
+    rows = incoming
+    if state is not None:
+        rows = state.join(scopes, list(SCOPE), "left_semi").unionByName(incoming)
+    write_epoch(_latest_versions(rows), scopes, state_root, batch_id)
+    # The epoch just written holds every current print of the touched scopes.
+    rebuilt = spark.read.parquet(f"{state_root}/data/epoch={batch_id}")
+    bars = prints_to_bars(_live(rebuilt), F.date_trunc("minute", "ts"), "minute")
+    write_epoch(bars.withColumn("day", F.to_date("minute")), scopes, bars_root, batch_id)
+
+
 def start_print_feed(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, schema,
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Maintain current prints and minute bars under ``root`` as prints land."""
-    state_root, bars_root = f"{root}/prints", f"{root}/minute_bars"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(*PRINT_COLUMNS).withColumn("day", F.to_date("ts"))
-        state = read_current(spark, state_root, SCOPE)
-        scopes = incoming.select(*SCOPE)
-        if state is not None:
-            bounds = incoming.agg(F.min("trade_id"), F.max("trade_id")).first()
-            ids = incoming.select("trade_id").distinct()
-            earlier = (state.where(F.col("trade_id").between(bounds[0], bounds[1]))
-                       .join(ids, "trade_id", "left_semi"))
-            scopes = scopes.unionByName(earlier.select(*SCOPE))
-        scopes = scopes.distinct()
-        rows = incoming
-        if state is not None:
-            rows = state.join(scopes, list(SCOPE), "left_semi").unionByName(incoming)
-        write_epoch(_latest_versions(rows), scopes, state_root, batch_id)
-        # The epoch just written holds every current print of the touched scopes.
-        rebuilt = spark.read.parquet(f"{state_root}/data/epoch={batch_id}")
-        bars = prints_to_bars(_live(rebuilt), F.date_trunc("minute", "ts"), "minute")
-        write_epoch(bars.withColumn("day", F.to_date("minute")), scopes, bars_root, batch_id)
+        apply_print_batch(spark, root, batch, batch_id)
 
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     return start_batches(stream, handle, checkpoint_dir, "print_feed", available_now)

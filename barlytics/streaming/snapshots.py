@@ -7,7 +7,8 @@ takes, for every scope, the rows of the latest epoch that recomputed it, so:
 
 - a scope whose results shrink or vanish is retracted (its older rows are
   no longer current) without deleting files;
-- a replayed micro-batch overwrites its own epoch, which is idempotent;
+- a replayed micro-batch reads only earlier epochs and overwrites its own,
+  which is idempotent;
 - a stop between the two writes leaves an epoch without a scope list, which
   readers ignore until the replay completes it.
 """
@@ -29,17 +30,25 @@ def write_epoch(data: DataFrame, scope: DataFrame, root: str, epoch: int) -> Non
     scope.distinct().write.mode("overwrite").parquet(f"{root}/scope/epoch={epoch}")
 
 
-def read_current(spark: SparkSession, root: str, scope_cols, schema=None) -> DataFrame | None:
+def read_current(spark: SparkSession, root: str, scope_cols, schema=None,
+                 before_epoch: int | None = None) -> DataFrame | None:
     """Current rows: per scope, the rows of the latest epoch that recomputed it.
 
-    Returns ``None`` before the first epoch is complete.
+    With ``before_epoch`` only earlier epochs count: the state a micro-batch
+    saw when it first ran, so a replay of it reads neither its own earlier
+    output nor a folder it is about to overwrite.  Returns ``None`` before
+    the first epoch is complete.
     """
     if not path_exists(spark, f"{root}/scope"):
         return None
     scope = spark.read.parquet(f"{root}/scope")
+    if before_epoch is not None:
+        scope = scope.where(F.col("epoch") < before_epoch)
     latest = scope.groupBy(*scope_cols).agg(F.max("epoch").alias("epoch"))
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema.add("epoch", "long") if "epoch" not in schema.fieldNames() else schema)
     data = reader.parquet(f"{root}/data")
+    if before_epoch is not None:
+        data = data.where(F.col("epoch") < before_epoch)
     return data.join(latest, [*scope_cols, "epoch"], "left_semi").drop("epoch")

@@ -43,3 +43,34 @@ def test_signal_batches_match_the_whole_table_in_any_order(spark, sf_small, tmp_
             .select(*got.columns))
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_print_batches_apply_corrections_cancels_and_replays(spark, tmp_path):
+    import datetime as dt
+    from barlytics.plans.prints import minute_print_bars
+    from barlytics.sources.prints import current_prints
+    from barlytics.streaming.prints import apply_print_batch, current_print_table, current_minute_bars
+    schema = ("trade_id long, symbol string, ts timestamp, price double, size long, venue string, "
+              "trade_condition string, received_at timestamp")
+    t = dt.datetime(2024, 3, 1, 14, 30, 5)
+    at = lambda m: t + dt.timedelta(minutes=m)
+    first = [(1, "A", at(0), 10.0, 5, "V", None, at(0)), (2, "A", at(0), 11.0, 5, "V", None, at(0)),
+             (3, "A", at(1), 12.0, 5, "V", None, at(1)), (4, "B", at(0), 50.0, None, None, None, at(1))]
+    # Later arrivals: a correction that moves print 2 to the next day, a cancel of print 3,
+    # a redelivery of print 1 and a late print for an already emitted minute.
+    second = [(2, "A", at(1440), 11.5, 7, "V", "C", at(2)), (3, "A", at(1), 12.0, 5, "V", "X", at(3)),
+              (1, "A", at(0), 10.0, 5, "V", None, at(0)), (5, "A", at(0), 9.0, 1, "V", None, at(600))]
+    root = str(tmp_path / "feed")
+    b1, b2 = spark.createDataFrame(first, schema), spark.createDataFrame(second, schema)
+    apply_print_batch(spark, root, b1, 0)
+    apply_print_batch(spark, root, b2, 1)
+    apply_print_batch(spark, root, b2, 1)
+    everything = b1.unionByName(b2)
+    want_prints = current_prints(everything)
+    got_prints = current_print_table(spark, root)
+    assert got_prints.exceptAll(want_prints.select(*got_prints.columns)).count() == 0
+    assert want_prints.count() == got_prints.count() == 4
+    want_bars = minute_print_bars(current_prints(everything))
+    got_bars = current_minute_bars(spark, root)
+    assert got_bars.exceptAll(want_bars.select(*got_bars.columns)).count() == 0
+    assert want_bars.count() == got_bars.count()
