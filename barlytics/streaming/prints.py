@@ -92,7 +92,9 @@ def start_late_tolerant_bars(spark: SparkSession, landing_dir: str, output_dir:
     redelivered prints count once, a correction replaces its print and a
     cancel removes it (the latest ``received_at`` of a trade within its
     minute wins); a minute is emitted once, in append mode, when the
-    watermark passes its end, and prints arriving after that are dropped.
+    watermark passes its end.  Prints within the watermark are always
+    counted; prints older than it may be dropped, as Spark guarantees only
+    the first of these.
     """
     prints = file_stream(spark, landing_dir, schema, max_files_per_trigger).withWatermark("ts", lateness)
     per_trade = (prints.groupBy("symbol", F.window("ts", "1 minute").alias("w"), "trade_id")

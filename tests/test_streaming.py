@@ -74,3 +74,38 @@ def test_print_batches_apply_corrections_cancels_and_replays(spark, tmp_path):
     got_bars = current_minute_bars(spark, root)
     assert got_bars.exceptAll(want_bars.select(*got_bars.columns)).count() == 0
     assert want_bars.count() == got_bars.count()
+
+
+def test_watermarked_minute_bars_apply_corrections_and_emit_closed_minutes_once(spark, tmp_path):
+    import datetime as dt
+    import time
+    from barlytics.streaming.feeds import run_to_completion
+    from barlytics.streaming.prints import start_late_tolerant_bars
+    schema = ("trade_id long, symbol string, ts timestamp, price double, size long, venue string, "
+              "trade_condition string, received_at timestamp")
+    t = lambda h, m, s=0: dt.datetime(2024, 3, 1, h, m, s)
+    # Made-up prints arriving in three files.
+    files = [
+        [(1, "A", t(14, 0, 10), 10.0, 1, "V", None, t(14, 0, 10)), (2, "A", t(14, 0, 20), 11.0, 1, "V", None, t(14, 0, 20)),
+         (3, "A", t(14, 1, 5), 12.0, 1, "V", None, t(14, 1, 5))],
+        [(2, "A", t(14, 0, 20), 11.5, 2, "V", "C", t(14, 2)), (4, "A", t(14, 30), 13.0, 1, "V", None, t(14, 30))],
+        [(5, "A", t(14, 0, 30), 9.0, 1, "V", None, t(14, 40)), (6, "A", t(14, 45), 14.0, 1, "V", None, t(14, 45))],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "bars")
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.05)
+    query = start_late_tolerant_bars(spark, landing, out, str(tmp_path / "checkpoint"),
+                                     spark.createDataFrame([], schema).schema, lateness="10 minutes",
+                                     max_files_per_trigger=1)
+    run_to_completion(query)
+    rows = spark.read.parquet(out).collect()
+    bars = {r.minute.strftime("%H:%M"): r for r in rows}
+    assert len(bars) == len(rows)
+    # The correction arrived within the watermark, so it replaced the print.
+    assert bars["14:00"].open == 10.0 and bars["14:00"].high == 11.5
+    # Print 5 arrived after its minute closed: Spark may or may not count it.
+    assert bars["14:00"].prints in (2, 3)
+    assert bars["14:01"].prints == 1 and bars["14:01"].close == 12.0
+    # 14:45 is past the final watermark, so it is not emitted yet.
+    assert "14:45" not in bars
