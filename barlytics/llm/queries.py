@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, licenses, quality, warc
+from . import decontaminate, licenses, quality, secret_scan, warc
 
 
 def _sha256(text) -> Column:
@@ -60,3 +60,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_streams(warc.with_first_copy(read_table(spark, data_dir, "pages")), f"{work}/streams")
     warc.normalise(spark, f"{work}/streams", f"{work}/records")
     return warc.read_archives(spark, f"{work}/records")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: secrets by kind, and all their places in the text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs).select("doc_id", F.transform("secrets", lambda s: F.struct(
+        s["kind"].alias("kind"), F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("place"))).alias("spans"))
+    places = lambda keep: F.array_join(F.transform(F.filter("spans", keep), lambda s: s["place"]), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.SHAPES),
+                        _sha256(places(lambda s: s["kind"] != "random")).alias("base_sha256"),
+                        places(lambda s: F.lit(True)).alias("spans"))
