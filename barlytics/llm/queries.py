@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, licenses, quality, secret_scan, warc
+from . import decontaminate, fingerprints, licenses, mixing, quality, secret_scan, warc
 
 
 def _sha256(text) -> Column:
@@ -72,3 +72,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.SHAPES),
                         _sha256(places(lambda s: s["kind"] != "random")).alias("base_sha256"),
                         places(lambda s: F.lit(True)).alias("spans"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, and how like it an edited half and the next document are.
+
+    The edit puts the beginning of the next document in place of the second
+    half, so the likeness shows how a fingerprint follows a partial copy.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("fingerprint", fingerprints.fingerprint(F.col("text")))
+    rows = fingerprints.beside_next(docs, "doc_id", ["text", "fingerprint"])
+    length = F.char_length("text")
+    half = F.floor(length / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next.text", F.lit(1), half))
+    rows = rows.select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint",
+                       F.col("next.fingerprint").alias("next")) \
+        .withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    like = lambda other: fingerprints.likeness(F.col("fingerprint"), F.col(other))
+    return rows.select("doc_id", "n_chars", _sha256("edited").alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                       like("edited_fingerprint").alias("near_edited"), like("next").alias("near_next"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its topic, tokens, chance to be drawn for a balanced mix, and whether it is drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixing.with_chances(docs).select("doc_id", "source", "lang", "mix.*")
