@@ -126,17 +126,20 @@ def read_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byte
         del held[:size + 4]
 
 
-def inflate(data: bytes, chunk: int = 1 << 20) -> Iterator[bytes]:
-    """The content of all gzip members in ``data``, in pieces of at most ``chunk`` bytes."""
-    while data := data.lstrip(b"\0"):
+def inflate(data: bytes, chunk: int = 16 << 10) -> Iterator[bytes]:
+    """The content of all gzip members in ``data``, a piece for every ``chunk`` compressed bytes at most."""
+    view, at = memoryview(data), 0
+    while at < len(data):
+        if not data[at]:  # padding
+            at += 1
+            continue
         stream = zlib.decompressobj(_GZIP)
         while not stream.eof:
-            piece = stream.decompress(data, chunk)
-            data = stream.unconsumed_tail
-            if not piece and not data and not stream.eof:
+            if at >= len(data):
                 raise ValueError("gzip stream is cut short")
-            yield piece
-        data = stream.unused_data
+            part = view[at:at + chunk]
+            yield stream.decompress(part)
+            at += len(part) - len(stream.unused_data)
 
 
 def normalise_archive(data: bytes) -> tuple[bytes, list[str]]:
