@@ -40,8 +40,8 @@ def tokens_in(text: Column) -> Column:
 def flattened(cells: DataFrame, dimension: str, power: float = FLATTEN) -> DataFrame:
     """Target shares of a dimension: its present shares to a power, scaled to sum to 1."""
     sums = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("raised"))
-    total = sums.agg(F.sum("raised").alias("total"))
-    return sums.join(F.broadcast(total)).select(dimension, (F.col("raised") / F.col("total")).alias("share"))
+    total = sums.agg(F.sum("raised")).first()[0] or 1.0
+    return sums.select(dimension, (F.col("raised") / total).alias("share"))
 
 
 def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame] | None = None,
@@ -54,7 +54,7 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame]
     tokens, get nothing.  Sweeps end when every sum is within ``tolerance`` of
     its target, or after ``max_sweeps``, as targets may contradict each other.
     """
-    cells = cells.where("tokens > 0")
+    cells = cut_lineage(cells.where("tokens > 0"))
     for d in dimensions:
         target = (targets or {}).get(d)
         target = flattened(cells, d) if target is None else target.select(d, "share")
