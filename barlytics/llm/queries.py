@@ -7,11 +7,13 @@ easy to store and compare.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, fingerprints, licenses, mixing, quality, secret_scan, warc
+from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, quality, secret_scan, substrings, warc
 
 
 def _sha256(text) -> Column:
@@ -98,3 +100,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its topic, tokens, chance to be drawn for a balanced mix, and whether it is drawn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixing.with_chances(docs).select("doc_id", "source", "lang", "mix.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words, words that an earlier document has in the same passage, and a digest of the rest."""
+    found = substrings.repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: log10 probability under a plain count model and under the backoff automaton.
+
+    A fifth of the documents, by a checksum of their id, is held out from
+    learning, so their scores are those of new text.
+    """
+    held_out = lambda key: zlib.crc32(str(key).encode()) % 5 == 1
+    scored = language_model.score(read_table(spark, data_dir, "documents"), learns=lambda key: not held_out(key))
+    return scored.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False)))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies and the number of documents that it is linked to."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
