@@ -89,6 +89,13 @@ INTERVALS = {"1m": "1 minute", "2m": "2 minutes", "5m": "5 minutes", "15m": "15
              "60m": "60 minutes", "90m": "90 minutes", "1h": "1 hour"}
 
 
+def interval_bucket_start(interval: str, ts: str = "ts") -> F.Column:
+    """Start of the minute or hour interval that a time lies in, as arithmetic on its seconds."""
+    count, unit = INTERVALS[interval].split()
+    size = int(count) * (3600 if unit.startswith("hour") else 60)
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / size) * size)
+
+
 def interval_bucket(interval: str, ts: str = "ts") -> F.Column:
     """Bucket of a bar interval: minutes and hours from the epoch, days and
     longer as calendar dates ('1d' day, '1wk' Monday week, '1mo' month, '3mo'

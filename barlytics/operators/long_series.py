@@ -143,41 +143,3 @@ def chunked_ledger(bars: DataFrame, chunk: F.Column, params: StrategyParams = DE
                    key: str = "symbol") -> DataFrame:
     """Closed-trade ledger of the rule, computed per time chunk of each series."""
     return price_trades(chunked_positions(bars, chunk, params, key), params.point_value, (key,))
-
-
-# Series longer than this many bars are split into chunks; a task holds
-# about this many rows of one window comfortably.
-MAX_SERIES_BARS = 1_000_000
-
-
-def long_series_keys(rows: DataFrame, key: str = "symbol", max_series_bars: int = MAX_SERIES_BARS) -> list:
-    """Keys with more than ``max_series_bars`` rows in ``rows``.
-
-    Pass any table with at least one row per bar (the bars, or the prints
-    the bars are built from): counting it bounds the series length from
-    above.  There are at most ``rows / max_series_bars`` such keys, so the
-    list is small by construction.
-    """
-    counts = rows.groupBy(key).count().where(F.col("count") > max_series_bars)
-    return [r[0] for r in counts.select(key).collect()]
-
-
-def ledger_splitting_long_series(bars: DataFrame, chunk: F.Column, long_keys: list,
-                                 params: StrategyParams = DEFAULT_PARAMS, key: str = "symbol") -> DataFrame:
-    """Closed-trade ledger where only the series in ``long_keys`` are chunked.
-
-    Those series take the chunked form and all others the plain per-series
-    windows; the two ledgers are unioned.  Each route filters on the series
-    key, which Spark pushes to the scan, so each reads only its own series.
-    """
-    from barlytics.operators.ledger import admitted_positions
-    from barlytics.operators.signals import with_signals
-    from barlytics.sources.history import shuffle_partitions
-
-    short = bars.where(~F.col(key).isin(long_keys)) if long_keys else bars
-    short = short.repartition(shuffle_partitions(short), key)
-    ledger = price_trades(admitted_positions(with_signals(short, params, keys=(key,)), params.max_open, (key,)),
-                          params.point_value, (key,))
-    if long_keys:
-        ledger = ledger.unionByName(chunked_ledger(bars.where(F.col(key).isin(long_keys)), chunk, params, key))
-    return ledger

@@ -10,7 +10,7 @@ from barlytics.functions.calendar import week_start, month_start
 from barlytics.plans.common import load_current_bars, finish
 from barlytics.sources.bar_files import parse_bar_files, audit_bar_files
 from barlytics.sources.history import (
-    bars_as_of, select_history as select_window, merge_history, upsert_history_table,
+    bars_as_of, select_history as select_window, merge_history, read_history_table, upsert_history_table,
 )
 from barlytics.sources.tables import read_table
 
@@ -51,14 +51,14 @@ def bar_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge all download batches into a history of the current version of each bar.
 
     With ``output_dir`` the batches are upserted into the history table
-    ``<output_dir>/history`` (keyed by symbol and ts, partitioned by symbol);
+    ``<output_dir>/history`` (keyed by symbol and ts);
     re-running changes nothing.
     """
     raw = read_table(spark, data_dir, "daily_bars")
     if output_dir:
         path = f"{output_dir.rstrip('/')}/history"
         upsert_history_table(spark, path, raw)
-        return spark.read.schema(raw.schema).parquet(path).select(*HISTORY_COLUMNS)
+        return read_history_table(spark, path, raw.schema).select(*HISTORY_COLUMNS)
     return merge_history(None, raw).select(*HISTORY_COLUMNS)
 
 

@@ -10,11 +10,14 @@ from barlytics.sources.tables import read_table, instruments_by_symbol
 
 
 def _ledger_partials(trades: DataFrame, keys) -> DataFrame:
-    """Per-group partial sums from which run-level metrics are rebuilt."""
+    """Per-group partial sums from which run-level metrics are rebuilt.
+
+    Cents are summed as decimals, so equal totals tie exactly.
+    """
     p = F.col("pnl_dollars")
     return trades.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"), F.count_if(p > 0).alias("winners"),
-        F.sum(p).alias("pnl"), F.sum(F.when(p > 0, p)).alias("gross_profit"),
+        F.sum(p.cast("decimal(18,2)")).cast("double").alias("pnl"), F.sum(F.when(p > 0, p)).alias("gross_profit"),
         F.sum(F.when(p <= 0, p)).alias("gross_loss"))
 
 

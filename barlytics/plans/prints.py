@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from barlytics.operators.bars import prints_to_bars
+from barlytics.operators.bars import interval_bucket_start, prints_to_bars
 from barlytics.operators.ledger import admitted_positions, price_trades
-from barlytics.operators.long_series import ledger_splitting_long_series, long_series_keys
+from barlytics.operators.long_series import chunked_ledger
 from barlytics.operators.performance import performance_summary
 from barlytics.operators.signals import with_signals
 from barlytics.params import DEFAULT_PARAMS
@@ -58,16 +58,12 @@ def intraday_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Minutes without prints do not exist, so the next bar is the next minute
     that traded.  The hot futures symbol's minute series is the longest
-    series in the library: a series that may exceed a million minutes runs per
-    (symbol, UTC month) chunk (at most about 45,000 minutes), carrying its
-    state across months through small per-month tables, and every other
-    series runs the plain per-symbol windows.
+    series in the library, so every series runs per (symbol, UTC month) chunk of
+    at most about 45,000 minutes, and small per-month tables carry its state
+    across months.
     """
     bars = minute_print_bars(load_prints(spark, data_dir)).withColumnRenamed("minute", "ts")
-    # A symbol has no more minute bars than prints, so the print count finds
-    # every series that may be long.
-    long_keys = long_series_keys(read_table(spark, data_dir, "ticks").select("symbol"))
-    return ledger_splitting_long_series(bars, F.trunc(F.to_date("ts"), "month"), long_keys, DEFAULT_PARAMS)
+    return chunked_ledger(bars, F.trunc(F.to_date("ts"), "month"), DEFAULT_PARAMS)
 
 
 def tick_bar_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,3 +97,16 @@ def active_symbols_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     prints = load_prints(spark, data_dir)
     return prints.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("symbol", rsd).alias("symbols"), F.count(F.lit(1)).alias("prints"))
+
+
+def ticks_to_interval_bars(spark: SparkSession, data_dir: str,
+                           intervals: tuple[str, ...] = ("5m", "15m", "30m", "1h")) -> DataFrame:
+    """Bars of every symbol at several intraday intervals, from the current prints.
+
+    Intervals lie end to end from midnight UTC.  Each print is read once and
+    counted in one bar of every interval.
+    """
+    buckets = F.explode(F.array(*(F.struct(F.lit(i).alias("bar_interval"), interval_bucket_start(i).alias("bar_start"))
+                                  for i in intervals)))
+    return prints_to_bars(load_prints(spark, data_dir).withColumn("_bar", buckets), F.col("_bar"), "bar").select(
+        "symbol", "bar.bar_interval", "bar.bar_start", "open", "high", "low", "close", "volume", "prints")

@@ -59,3 +59,17 @@ SELECT symbol, count(*) AS trades, 100.0 * count(*) FILTER (WHERE pnl_dollars >
                          + ratio("avg(CAST(pnl_dollars AS DOUBLE))",
                                  "CAST(CASE WHEN pnl_dollars <= 0 THEN pnl_dollars END AS DOUBLE)") + """ AS sortino
 FROM dd GROUP BY symbol""")
+
+TICKS_TO_INTERVAL_BARS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY received_at DESC) AS rn FROM ticks
+), prints AS (
+  SELECT * FROM latest WHERE rn = 1 AND coalesce(trade_condition, '') <> 'X'
+), sized AS (
+  SELECT *, time_bucket(to_minutes(i.minutes), ts, TIMESTAMP '2000-01-01') AS bar_start
+  FROM prints, (VALUES ('5m', 5), ('15m', 15), ('30m', 30), ('1h', 60)) AS i(bar_interval, minutes)
+)
+SELECT symbol, bar_interval, bar_start, arg_min(price, (ts, trade_id)) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, (ts, trade_id)) AS close, coalesce(sum(size), 0)::BIGINT AS volume, count(*) AS prints
+FROM sized GROUP BY ALL
+"""

@@ -17,20 +17,19 @@ from barlytics.operators.performance import with_equity, profit_factor
 from barlytics.plans.common import load_current_bars, finish, instrument_point_values, with_point_value
 from barlytics.sources.tables import read_table
 
-# Most parameter sets a sweep broadcasts to every task; larger grids are
-# joined by a shuffle instead.
-MAX_BROADCAST_RUNS = 100_000
 RUN_KEYS = ("run_id", "symbol", "point_value")
 
 
-def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True) -> DataFrame:
+def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True,
+                  in_dollars: bool = True) -> DataFrame:
     """Closed trades of every run on every symbol, with ``run_id`` and ``point_value``.
 
     Per run: history limited to ``[start_date, end_date)`` when
     ``honor_dates`` (bars indexed from 0 after that limit, so the rolling low
     warms up again at the start and no fill lies past the end), the run's
     thresholds, lookback and cap (NULL = no cap), and point value of the
-    run, else of the instrument, else 20.
+    run, else of the instrument, else 20; without ``in_dollars`` it is 1 and
+    no instrument is looked up.
 
     Work that does not depend on a run is done once per symbol, before the
     runs are joined: strength, the rolling low of each distinct lookback, the
@@ -48,7 +47,7 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
     """
     params = read_table(spark, data_dir, "strategy_params")
     # One small job reads the settings the plan is shaped by.
-    facts = params.agg(F.count(F.lit(1)).alias("runs"), F.collect_set("lookback").alias("lookbacks"),
+    facts = params.agg(F.collect_set("lookback").alias("lookbacks"),
                        F.collect_set("exit_threshold").alias("exits"), F.collect_set("start_date").alias("starts"),
                        F.max("entry_threshold").alias("top_entry")).first()
     lookbacks = sorted(facts["lookbacks"])
@@ -59,8 +58,6 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
                          *([F.col("start_date"), F.col("end_date")] if honor_dates
                            else [F.lit(None).cast("date").alias("start_date"),
                                  F.lit(None).cast("date").alias("end_date")]))
-    if facts["runs"] <= MAX_BROADCAST_RUNS:
-        runs = F.broadcast(runs)
     series = Window.partitionBy("symbol").orderBy("ts")
     running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = Window.partitionBy("symbol").orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +101,8 @@ def sweep_ledgers(spark: SparkSession, data_dir: str, honor_dates: bool = True)
         & (F.col("start_date").isNull() | (day >= F.col("start_date"))) & inside("ts") & inside("fill.ts"))
     entries = entries.withColumn("_first", first_index.cast("long")).where(
         F.col("full_index") - F.col("_first") >= F.col("lookback") - 1)
-    entries = with_point_value(entries, instrument_point_values(spark, data_dir), F.col("_run_pv"))
+    entries = (with_point_value(entries, instrument_point_values(spark, data_dir), F.col("_run_pv")) if in_dollars
+               else entries.withColumn("point_value", F.lit(1.0)))
     entries = entries.select("run_id", "symbol", "point_value", "ts", "fill", "_first", "max_open",
                              episode.alias("episode"), next_exit.alias("_exit"), F.col("end_date"))
     ranked = entries.withColumn("rank", F.row_number().over(
@@ -162,7 +160,7 @@ def walk_forward_selection(spark: SparkSession, data_dir: str, train_years: int
     years it trains, so the selection is a grouped maximum, not a join of
     every year with every earlier year.
     """
-    ledgers = sweep_ledgers(spark, data_dir, honor_dates=False)
+    ledgers = sweep_ledgers(spark, data_dir, honor_dates=False, in_dollars=False)
     yearly = ledgers.groupBy("run_id", "symbol", F.year("entry_date").alias("year")).agg(
         F.count(F.lit(1)).alias("trades"), F.sum("pnl_points").alias("points"))
     targets = F.sequence(F.col("year") + 1, F.col("year") + train_years)

@@ -8,9 +8,13 @@ here, so that no later comparison treats NaN as a large number.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barlytics.functions.strength import nan_to_null
+from barlytics.sources.sinks import write_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
@@ -104,33 +108,35 @@ def merge_history(history: DataFrame | None, batches: DataFrame) -> DataFrame:
     return current_bars(merged, cluster_by_symbol=False)
 
 
-def _read_if_exists(spark, path: str, schema):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    return spark.read.schema(schema).parquet(path)
+HISTORY_BUCKETS = 64
+"""Folders that a history batch is spread over by symbol."""
+
 
+def _bucket() -> F.Column:
+    return F.pmod(F.hash("symbol"), F.lit(HISTORY_BUCKETS))
 
-def upsert_history_table(spark, table_path: str, batches: DataFrame) -> int:
-    """Upsert batches into the history table at ``table_path``.
 
-    The table is Parquet partitioned by symbol.  Only the partitions of
-    symbols present in ``batches`` are read, merged and overwritten
-    (dynamic partition overwrite); the merged rows are checkpointed to the
-    shared folder first, so the job never overwrites a path it still reads.
-    Re-running a batch leaves the table unchanged.  Returns the number of
-    touched symbols.
+def upsert_history_table(spark, table_path: str, batches: DataFrame, epoch: int | None = None) -> None:
+    """Add download batches to the history table at ``table_path``.
+
+    Each call writes a folder of its own, named by ``epoch`` or else uniquely,
+    and touches no other file.  A stop at any moment therefore leaves earlier
+    batches whole, and repeating an epoch replaces only that epoch.  Versions
+    of a bar are settled by :func:`read_history_table`.
     """
-    from barlytics.session import cut_lineage
+    name = uuid.uuid4().hex if epoch is None else epoch
+    write_table(clean_prices(batches).withColumn("bucket", _bucket()), f"{table_path}/epoch={name}",
+                partition_by=["bucket"])
 
-    incoming = clean_prices(batches)
-    existing = _read_if_exists(spark, table_path, incoming.schema)
-    if existing is not None:
-        touched = incoming.select("symbol").distinct()
-        existing = existing.join(touched, "symbol", "left_semi").select(*incoming.columns)
-    merged = cut_lineage(merge_history(existing, incoming), spark)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol").parquet(table_path))
-    return merged.select("symbol").distinct().count()
+
+def read_history_table(spark, table_path: str, schema, symbols: DataFrame | None = None) -> DataFrame:
+    """Current bars of a history table, of all symbols or those in ``symbols``.
+
+    Only the buckets of the wanted symbols are read.
+    """
+    stored = StructType([*schema.fields, StructField("epoch", StringType()), StructField("bucket", IntegerType())])
+    rows = spark.read.schema(stored).parquet(table_path)
+    if symbols is not None:
+        buckets = [r[0] for r in symbols.select(_bucket()).distinct().collect()]
+        rows = rows.where(F.col("bucket").isin(buckets)).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return current_bars(rows.select(*schema.fieldNames()))

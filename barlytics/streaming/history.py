@@ -1,7 +1,7 @@
 """Streams over daily bar download batches: history, signals and the ledger.
 
-Each micro-batch of download rows is upserted into the bar history (a
-Parquet table partitioned by symbol), and the results of the symbols it
+Each micro-batch of download rows is added to the bar history as an epoch of
+its own, and the results of the symbols it
 touches are recomputed from their whole current series: late and revised
 bars change indices, signals and trades of later bars, so a symbol is
 always recomputed as a unit.  Symbols never affect each other.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from barlytics.operators.ledger import admitted_positions, price_trades
 from barlytics.operators.signals import with_signals
 from barlytics.params import DEFAULT_PARAMS, StrategyParams
-from barlytics.sources.history import upsert_history_table, clean_prices
+from barlytics.sources.history import read_history_table, upsert_history_table
 from barlytics.streaming.feeds import file_stream, start_batches
 from barlytics.streaming.snapshots import write_epoch, read_current
 
@@ -23,15 +23,14 @@ SIGNAL_COLUMNS = ("symbol", "ts", "bar_index", "strength", "rolling_low", "signa
 
 def _touched_bars(spark: SparkSession, history_path: str, batch: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
     touched = batch.select("symbol").distinct()
-    bars = spark.read.schema(schema).parquet(history_path).join(touched, "symbol", "left_semi")
-    return bars.repartition("symbol"), touched
+    return read_history_table(spark, history_path, schema, touched), touched
 
 
 def start_history_merge(spark: SparkSession, landing_dir: str, history_path: str, checkpoint_dir: str,
                         schema, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Upsert download batches into the history table as they land."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_history_table(spark, history_path, batch)
+        upsert_history_table(spark, history_path, batch, batch_id)
 
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     return start_batches(stream, handle, checkpoint_dir, "history_merge", available_now)
@@ -46,8 +45,8 @@ def apply_signal_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     invalidates is retracted because its symbol's newer epoch lacks it.
     """
     history_path = f"{root}/history"
-    upsert_history_table(spark, history_path, batch)
-    bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
+    upsert_history_table(spark, history_path, batch, batch_id)
+    bars, touched = _touched_bars(spark, history_path, batch, schema)
     sig = with_signals(bars, params).where(F.col("signal_entry") | F.col("signal_exit"))
     write_epoch(sig.select(*SIGNAL_COLUMNS), touched, f"{root}/signals", batch_id)
 
@@ -73,8 +72,8 @@ def apply_ledger_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     stop at any point between or inside them gives the same ledger.
     """
     history_path = f"{root}/history"
-    upsert_history_table(spark, history_path, batch)
-    bars, touched = _touched_bars(spark, history_path, clean_prices(batch), schema)
+    upsert_history_table(spark, history_path, batch, batch_id)
+    bars, touched = _touched_bars(spark, history_path, batch, schema)
     ledger = price_trades(admitted_positions(with_signals(bars, params), params.max_open), params.point_value)
     write_epoch(ledger, touched, f"{root}/ledger", batch_id)
 

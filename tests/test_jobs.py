@@ -108,3 +108,14 @@ def test_epoch_snapshots_retract_vanished_rows(spark, tmp_path):
     assert sorted(map(tuple, read_current(spark, root, ("symbol",)).collect())) == [("B", 9)]
     write_epoch(spark.createDataFrame([("A", 3)], rows), spark.createDataFrame([("A",)], "symbol string"), root, 1)
     assert sorted(map(tuple, read_current(spark, root, ("symbol",)).collect())) == [("A", 3), ("B", 9)]
+
+
+def test_equal_totals_rank_by_symbol(spark, tmp_path):
+    from barlytics.plans.portfolio import symbol_leaderboard
+    trade = ("run_id long, symbol string, entry_date timestamp, entry_price double, entry_index long, exit_date timestamp, "
+             "exit_price double, exit_index long, pnl_points double, pnl_dollars double, result string, written_at timestamp")
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [(1, s, day(d), 1.0, d, day(d + 1), 1.0, d + 1, p, p, "win", day(20))
+            for s, d, p in (("A", 1, 0.3), ("B", 1, 0.1), ("B", 3, 0.2))]
+    spark.createDataFrame(rows, trade).write.parquet(str(tmp_path / "trade_records.parquet"))
+    assert [r.symbol for r in symbol_leaderboard(spark, str(tmp_path)).orderBy("rank").collect()] == ["A", "B"]

@@ -41,16 +41,3 @@ def test_chunked_positions_equal_plain_windows(spark, days_per_chunk, params):
     led = chunked_ledger(bars, chunk, params)
     plain = trade_ledger(with_signals(bars, params), params.max_open)
     assert led.exceptAll(plain).count() == 0 and plain.exceptAll(led).count() == 0
-
-
-def test_routing_splits_only_long_series(spark):
-    from barlytics.operators.long_series import ledger_splitting_long_series, long_series_keys
-    bars = random_bars(spark, 99)
-    params = StrategyParams(lookback=4, max_open=2)
-    chunk = F.floor(F.datediff(F.to_date("ts"), F.lit("2020-01-01")) / 5)
-    want = trade_ledger(with_signals(bars, params), params.max_open)
-    for bound in (50, 10_000_000):
-        keys = long_series_keys(bars, "symbol", bound)
-        assert (len(keys) > 0) == (bound == 50)
-        got = ledger_splitting_long_series(bars, chunk, keys, params)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from barlytics.sources.bar_files import parse_bar_files, audit_bar_files, require_bar_columns, BarFileError
-from barlytics.sources.history import merge_history, bars_as_of, upsert_history_table
+from barlytics.sources.history import merge_history, bars_as_of, read_history_table, upsert_history_table
 from barlytics.sources.prints import current_prints
 from barlytics.sources.trade_records import saved_trades, flag_trades
 
@@ -78,7 +78,7 @@ def test_history_merge_is_idempotent_and_order_free(spark, out_dir):
     upsert_history_table(spark, table, b1)
     upsert_history_table(spark, table, b2)
     upsert_history_table(spark, table, b2)
-    written = spark.read.parquet(table).select(*b1.columns)
+    written = read_history_table(spark, table, b1.schema).select(*b1.columns)
     assert sorted(map(tuple, written.collect())) == whole
     a2 = [r for r in written.collect() if r.symbol == "A" and r.ts.day == 2][0]
     assert a2.close is None and a2.batch_id == 2
@@ -172,3 +172,13 @@ def test_interval_bars_of_prints(spark):
     assert prints_to_interval_bars(prints, "1d").count() == 1
     with pytest.raises(ValueError):
         prints_to_interval_bars(prints, "7x")
+
+
+def test_line_ends_of_either_kind_read_alike(spark):
+    # A made-up CSV download whose last column is a needed one.
+    body = "Date,Open,High,Low,Close\n2024-01-02,1,3,1,2\n\n2024-01-03,2,4,2,3\n"
+    at = dt.datetime(2024, 2, 1)
+    one, other = (spark.createDataFrame([(1, "data/A.csv", b, at)], FILES_SCHEMA) for b in (body, body.replace("\n", "\r\n")))
+    assert parse_bar_files(one)[0].collect() == parse_bar_files(other)[0].collect()
+    assert parse_bar_files(other)[0].count() == 2
+    assert audit_bar_files(one).collect() == audit_bar_files(other).collect()

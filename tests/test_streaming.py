@@ -18,8 +18,8 @@ def test_ledger_batches_survive_replay_and_mid_batch_stop(spark, sf_small, tmp_p
     root = str(tmp_path / "ledger")
     apply_ledger_batch(spark, root, part(0), 0, raw.schema)
     apply_ledger_batch(spark, root, part(1), 1, raw.schema)
-    # A stop inside batch 2: the history took the rows but no ledger epoch was written.
-    upsert_history_table(spark, f"{root}/history", part(2))
+    # A stop while batch 2 writes its history: some of its rows are there, and no ledger epoch.
+    upsert_history_table(spark, f"{root}/history", part(2).where("symbol < 'M'"), 2)
     # The restart replays batch 2, and a duplicate delivery replays batch 1 as well.
     apply_ledger_batch(spark, root, part(2), 2, raw.schema)
     apply_ledger_batch(spark, root, part(1), 1, raw.schema)
