@@ -33,8 +33,11 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
 
 def tokens_in(text: Column) -> Column:
     """Number of words between white space; an empty or null text has none."""
-    text = F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "))
-    return F.when(text == "", 0).otherwise(F.size(F.split(text, " +"))).cast("long")
+    text = F.coalesce(text, F.lit(""))
+    # An edge of white space leaves an empty piece beside it.
+    pieces = F.size(F.split(text, "[ \\t-\\r]+"))
+    edges = sum((F.substring(text, at, 1).rlike("[ \\t-\\r]").cast("int") for at in (1, -1)), F.lit(0))
+    return F.when(text == "", 0).otherwise(F.greatest(pieces - edges, F.lit(0))).cast("long")
 
 
 def flattened(cells: DataFrame, dimension: str, power: float = FLATTEN) -> DataFrame:
