@@ -6,6 +6,7 @@ offset is converted to UTC; a time without one (a bare date) is UTC.
 """
 
 from barlytics.plans.bars_sql import SIGNAL_STEPS, PLAN_STEPS, ledger_select
+from barlytics.plans.reports_sql import SUMMARY_REPORT_SQL
 
 FILES_CTE = r"""
 files AS (
@@ -61,3 +62,9 @@ INGEST_BAR_FILES_SQL = "WITH" + FILE_BARS_CTE + """
 SELECT symbol, ts, open, high, low, close, volume FROM bars"""
 
 CSV_FOLDER_BACKTEST_SQL = "WITH" + FILE_BARS_CTE + SIGNAL_STEPS + PLAN_STEPS + ledger_select("e.rnk <= 3")
+
+# The report of the saved ledgers, over the ledger of the CSV files.
+CSV_WORKFLOW_REPORT_SQL = (
+    f"WITH trade_records AS (SELECT 0 AS run_id, * REPLACE (CAST(pnl_dollars AS DOUBLE) AS pnl_dollars), "
+    f"ts_now AS written_at FROM ({CSV_FOLDER_BACKTEST_SQL}), (SELECT TIMESTAMP '2000-01-01' AS ts_now)) "
+    f"SELECT * FROM ({SUMMARY_REPORT_SQL})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.operators.bars import interval_bucket_start, prints_to_bars
 from barlytics.operators.ledger import admitted_positions, price_trades
@@ -27,6 +27,45 @@ def ticks_current(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return finish(load_prints(spark, data_dir).select(*PRINT_COLUMNS), output_dir, "prints")
 
 
+def find_suspect_prints(prints: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Prints priced over ``factor`` times above, or below, both their neighbours in time.
+
+    Neighbours are found per symbol and hour, so a busy symbol spreads over
+    its hours.  Only an hour's first and last print lack one there; theirs are
+    then found among those edge prints alone.
+    """
+    hour = F.date_trunc("hour", "ts")
+    here = Window.partitionBy("symbol", hour).orderBy("ts", "trade_id")
+    near = prints.select("trade_id", "symbol", "ts", "price", F.lag(F.struct("price")).over(here).alias("_previous"),
+                         F.lead(F.struct("price")).over(here).alias("_next"))
+    price, previous, following = F.col("price"), F.col("_previous.price"), F.col("_next.price")
+    usable = F.lit(True)
+    for p in (price, previous, following):
+        usable = usable & (p >= 0) & ~F.isnan(p)
+    direction = (F.when(usable & (price > factor * previous) & (price > factor * following), F.lit("high"))
+                 .when(usable & (factor * price < previous) & (factor * price < following), F.lit("low")))
+    edge = F.col("_previous").isNull() | F.col("_next").isNull()
+    near = near.withColumn("_edge", edge).where(F.col("_edge") | direction.isNotNull())
+    edges = Window.partitionBy("symbol", "_edge", F.when(~F.col("_edge"), hour)).orderBy("ts", "trade_id")
+    near = near.withColumns({"_previous": F.coalesce("_previous", F.lag(F.struct("price")).over(edges)),
+                             "_next": F.coalesce("_next", F.lead(F.struct("price")).over(edges))})
+    return near.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
+        "trade_id", "symbol", "ts", "price", previous.alias("previous_price"), following.alias("next_price"), "direction")
+
+
+def suspect_prints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current prints with absurd prices, to be kept out of bars.
+
+    With ``output_dir`` they go to a quarantine table, and all other current
+    prints to a clean one.
+    """
+    prints = load_prints(spark, data_dir).select(*PRINT_COLUMNS)
+    suspects = finish(find_suspect_prints(prints), output_dir, "quarantine")
+    if output_dir:
+        finish(prints.join(suspects, "trade_id", "left_anti"), output_dir, "clean_prints")
+    return suspects
+
+
 def daily_print_bars(prints: DataFrame) -> DataFrame:
     return prints_to_bars(prints, F.to_date("ts"), "day").select("symbol", "day", *BAR_COLUMNS)
 

@@ -23,6 +23,15 @@ FROM live GROUP BY symbol, {bucket}"""
 TICKS_CURRENT_SQL = "WITH" + LIVE_PRINTS_CTE + """
 SELECT trade_id, symbol, ts, price, size, venue, trade_condition, received_at FROM live"""
 
+SUSPECT_PRINTS_SQL = "WITH" + LIVE_PRINTS_CTE + """,
+near AS (SELECT trade_id, symbol, ts, price, lag(price) OVER s AS previous_price, lead(price) OVER s AS next_price
+         FROM live WINDOW s AS (PARTITION BY symbol ORDER BY ts, trade_id)),
+judged AS (SELECT *, CASE WHEN price > 5 * greatest(previous_price, next_price) THEN 'high'
+                          WHEN 5 * price < least(previous_price, next_price) THEN 'low' END AS direction
+           FROM near WHERE previous_price >= 0 AND next_price >= 0 AND price >= 0
+             AND NOT isnan(price) AND NOT isnan(previous_price) AND NOT isnan(next_price))
+SELECT * FROM judged WHERE direction IS NOT NULL"""
+
 TICKS_TO_DAILY_BARS_SQL = "WITH" + LIVE_PRINTS_CTE + print_bars("CAST(ts AS DATE)", "day")
 
 TICKS_TO_MINUTE_BARS_SQL = "WITH" + LIVE_PRINTS_CTE + print_bars("date_trunc('minute', ts)", "minute")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.functions.calendar import day_label
-from barlytics.functions.rounding import two_place_text, money_text
+from barlytics.functions.rounding import CENTS, two_place_text, money_text
 from barlytics.operators.ledger import ledger_totals as totals_of
 from barlytics.operators.performance import (
+    CLOSING_ORDER,
     with_equity, win_columns, pnl_columns, profit_factor as profit_factor_of, extreme_columns,
     sharpe, sortino, performance_summary, yearly_performance, SUMMARY_COLUMNS,
 )
@@ -115,6 +116,19 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         *LEDGER, "trade_no", "entry_index", "exit_index", "pnl_dollars", "equity")
 
 
+def equity_by_run_symbol_trade_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of each saved ledger's equity chart, marked by the stored result.
+
+    Cents are summed as decimals, so a point is exact however long the ledger.
+    """
+    closing = Window.partitionBy(*LEDGER).orderBy(*CLOSING_ORDER)
+    so_far = closing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return load_trades(spark, data_dir).select(
+        *LEDGER, (F.row_number().over(closing) - 1).cast("long").alias("trade_no"),
+        F.coalesce(F.sum(F.col("pnl_dollars").cast(CENTS)).over(so_far).cast("double"), F.lit(0.0)).alias("equity"),
+        F.when(F.col("result").isin("win", "loss"), F.col("result")).alias("marker"))
+
+
 def drawdown_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running peak and drawdown of each saved ledger's equity."""
     return with_equity(load_trades(spark, data_dir)).select(*LEDGER, "trade_no", "equity", "peak", "drawdown")

@@ -96,6 +96,12 @@ FROM trades GROUP BY run_id, symbol"""
 EQUITY_CURVE_SQL = "WITH" + EQUITY_CTE + """
 SELECT run_id, symbol, trade_no, entry_index, exit_index, pnl_dollars, equity FROM equity"""
 
+EQUITY_CHART_SQL = "WITH" + TRADES_CTE + """
+SELECT run_id, symbol, row_number() OVER c - 1 AS trade_no,
+       CAST(coalesce(sum(CAST(pnl_dollars AS DECIMAL(18,2))) OVER (c ROWS UNBOUNDED PRECEDING), 0) AS DOUBLE) AS equity,
+       CASE WHEN result IN ('win', 'loss') THEN result END AS marker
+FROM trades WINDOW c AS (PARTITION BY run_id, symbol ORDER BY exit_index, entry_index)"""
+
 DRAWDOWN_CURVE_SQL = "WITH" + EQUITY_CTE + """
 SELECT run_id, symbol, trade_no, equity, peak, equity - peak AS drawdown FROM drawdown"""
 

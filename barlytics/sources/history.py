@@ -52,6 +52,22 @@ def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
     return picked.repartition(shuffle_partitions(picked), "symbol") if cluster_by_symbol else picked
 
 
+def first_and_current_bars(raw: DataFrame) -> DataFrame:
+    """Every bar twice: as first published and as it is now, told apart by ``version``.
+
+    Both versions come from one aggregate on ``(symbol, ts)``, then the rows
+    are hash-partitioned by symbol.
+    """
+    prices, order = F.struct(*PRICE_COLUMNS), F.struct("ingested_at", "batch_id")
+    both = raw.groupBy("symbol", "ts").agg(F.min_by(prices, order).alias("first"),
+                                           F.max_by(prices, order).alias("current"))
+    versions = F.array(*(F.struct(F.lit(v).alias("version"), F.col(v).alias("_p"))
+                         for v in ("first", "current")))
+    bars = (both.repartition(shuffle_partitions(both), "symbol").select("symbol", "ts", F.inline(versions))
+            .select("symbol", "ts", "version", "_p.*"))
+    return clean_prices(bars)
+
+
 def bars_as_of(raw: DataFrame, as_of, cluster_by_symbol: bool = True) -> DataFrame:
     """The bar history exactly as it was known at ``as_of``.
 
