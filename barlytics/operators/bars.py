@@ -53,22 +53,6 @@ def edge_rows(bars: DataFrame, n: int = 5, keys=("symbol",), order="ts") -> Data
             .drop("_first", "_last", "_side"))
 
 
-def roll_up_bars(bars: DataFrame, period: str) -> DataFrame:
-    """Roll daily bars up into 'week' (from Monday) or 'month' bars.
-
-    open is the open of the earliest bar and close the close of the latest
-    bar; high and low skip NULLs; volume sums non-null volume (0 if none).
-    """
-    start = {"week": week_start("ts"), "month": month_start("ts")}[period]
-    return (bars.groupBy("symbol", start.alias("period_start"))
-            .agg(F.min_by("open", "ts").alias("open"), F.max("high").alias("high"),
-                 F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
-                 F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
-                 F.count(F.lit(1)).alias("bars"))
-            .select("symbol", F.lit(period).alias("period"), "period_start",
-                    "open", "high", "low", "close", "volume", "bars"))
-
-
 def prints_to_bars(prints: DataFrame, bucket: F.Column, bucket_name: str) -> DataFrame:
     """OHLC bars of trade prints per symbol and time bucket.
 

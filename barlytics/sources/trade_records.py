@@ -14,14 +14,13 @@ TRADE_KEY = ("run_id", "symbol", "entry_index")
 def saved_trades(trade_records: DataFrame, cluster_by=("run_id", "symbol")) -> DataFrame:
     """The saved trades with repeated rows collapsed.
 
-    The de-duplication is an aggregate on the trade key with a map-side
-    partial step, so copies collapse before the shuffle.  With
-    ``cluster_by`` the unique trades are then hash-partitioned by it (a
-    prefix of the trade key), and the per-ledger windows and aggregates that
-    follow reuse that one partitioning.
+    With ``cluster_by``, a prefix of the trade key, rows are hash-partitioned
+    by it first, and the de-duplication and the per-ledger windows and
+    aggregates that follow all use that one shuffle.  Without it, copies
+    collapse before the shuffle on the trade key.
     """
-    unique = trade_records.dropDuplicates(list(TRADE_KEY))
-    return unique.repartition(*cluster_by) if cluster_by else unique
+    rows = trade_records.repartition(*cluster_by) if cluster_by else trade_records
+    return rows.dropDuplicates(list(TRADE_KEY))
 
 
 def flag_trades(trades: DataFrame) -> DataFrame:

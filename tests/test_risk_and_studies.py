@@ -5,7 +5,7 @@ import datetime as dt
 import itertools
 import os
 
-from barlytics.plans import csv_workflow, prints, risk
+from barlytics.plans import backtest, csv_workflow, prints, risk
 
 TRADE = "run_id long, symbol string, entry_index long, exit_index long, pnl_dollars double, written_at timestamp"
 
@@ -64,6 +64,10 @@ def test_file_to_file_backtest_keeps_symbols_and_forgets_earlier_runs(spark, tmp
     # Falling bars that close at their low give entries, the last-but-one bar gives the exit.
     lines = [f"2024-01-{d:02d},{40 - d},{41 - d},{30 - d},{30 - d}" for d in range(1, 13)]
     lines += ["2024-01-13,50,51,20,51", "2024-01-14,60,61,20,20"]
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "^XYZ.csv").write_text("\n".join(["Date,Open,High,Low,Close", *lines]))
+    ledger = backtest.csv_folder_backtest(spark, str(tmp_path), csv_folder=str(tmp_path / "downloads"))
+    assert [r.symbol for r in ledger.collect()] == ["^XYZ"] * 3
     body = lambda end: end.join(["Date,Open,High,Low,Close", *lines]) + end
     csv_files(spark, tmp_path, [("data/^OLD.csv", body("\n")), ("data/^OLD.csv", "Date,Open,High,Low\n2024-01-01,1,1,1\n"),
                                 ("data/ABC=F.csv", body("\r\n")), ("data/A B .csv", body("\n")), ("data/007.csv", body("\n"))])
