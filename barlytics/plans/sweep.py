@@ -1,7 +1,6 @@
 """Parameter sweeps: every parameter run on every symbol.
 
-The parameter table is a short list of settings, broadcast after a size
-check.  Everything that does not depend on a run is computed once per
+The parameter table is a short list of settings.  Everything that does not depend on a run is computed once per
 symbol; only entry candidates meet the runs, so the work after the join
 grows with the number of entries, not with bars times runs.
 """

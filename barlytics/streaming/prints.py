@@ -51,15 +51,18 @@ def apply_print_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         earlier = (state.where(F.col("trade_id").between(bounds[0], bounds[1]))
                    .join(ids, "trade_id", "left_semi"))
         scopes = scopes.unionByName(earlier.select(*SCOPE))
-    scopes = scopes.distinct()
+    scopes = scopes.distinct().persist()
     rows = incoming
     if state is not None:
-        rows = state.join(scopes, list(SCOPE), "left_semi").unionByName(incoming)
-    write_epoch(_latest_versions(rows), scopes, state_root, batch_id)
+        # The days are few; naming them lets the scan skip the rest of the state, which lies sorted by day.
+        days = [r.day for r in scopes.select("day").distinct().collect()]
+        rows = state.where(F.col("day").isin(days)).join(scopes, list(SCOPE), "left_semi").unionByName(incoming)
+    write_epoch(_latest_versions(rows).sortWithinPartitions(*SCOPE[::-1]), scopes, state_root, batch_id)
     # The epoch just written holds every current print of the touched scopes.
     rebuilt = spark.read.parquet(f"{state_root}/data/epoch={batch_id}")
     bars = prints_to_bars(_live(rebuilt), F.date_trunc("minute", "ts"), "minute")
     write_epoch(bars.withColumn("day", F.to_date("minute")), scopes, bars_root, batch_id)
+    scopes.unpersist()
 
 
 def start_print_feed(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, schema,
