@@ -46,7 +46,7 @@ def ask_all(docs: DataFrame, key: str, text: str,
             ask: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]],
             answer: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
             finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-            schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+            schema: str, block_bytes: int = BLOCK_BYTES, ask_again: bool = False) -> DataFrame:
     """Rows that ``finish`` makes of every block.
 
     ``ask`` gives a block's distinct hashes and a 64-bit value for each.
@@ -54,17 +54,22 @@ def ask_all(docs: DataFrame, key: str, text: str,
     blocks, sorted by hash and then value, and returns which of them get an
     answer (positions) and its 64-bit value.  ``finish`` gets the block again
     with the answered hashes, sorted, and their values.  Blocks come as tables
-    of ``key`` and ``text`` (null as empty), in order.
+    of ``key`` and ``text`` (null as empty), in order.  With ``ask_again``,
+    answers name the places of hashes in the question, which takes far fewer
+    bytes, and a block asks a second time to know its hashes.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + size // block_bytes
     rows = packed(docs, key, text).withColumn("block", F.pmod(F.xxhash64("key", "packed"), F.lit(blocks)).cast("int"))
 
-    def send(group: tuple, table: pa.Table) -> pa.Table:
-        hashes, values = ask(_unpacked(table))
+    def asked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, values = ask(table)
         bucket = (hashes >> np.uint64(33)) % np.uint64(blocks)
         order = np.argsort(bucket, kind="stable")
-        return _messages(bucket[order].astype(np.int64), hashes[order], values[order], block=group[0].as_py())
+        return bucket[order].astype(np.int64), hashes[order], values[order]
+
+    def send(group: tuple, table: pa.Table) -> pa.Table:
+        return _messages(*asked(_unpacked(table)), block=group[0].as_py())
 
     def reply(group: tuple, table: pa.Table) -> pa.Table:
         parts = [_arrays(m) for m in table["message"].to_pylist()]
@@ -74,13 +79,23 @@ def ask_all(docs: DataFrame, key: str, text: str,
         which, answers = answer(hashes[order], values[order])
         to = source[order][which]
         back = np.argsort(to, kind="stable")
-        return _messages(to[back].astype(np.int64), hashes[order][which][back], answers[back], bucket=group[0].as_py())
+        to, names = to[back].astype(np.int64), hashes[order][which][back]
+        if ask_again:
+            place = np.concatenate([np.arange(len(p[0])) for p in parts])[order][which][back]
+            # Steps from one place to the next are mostly 1, which compresses to almost nothing.
+            names = np.where(np.diff(to, prepend=-1) != 0, place, np.diff(place, prepend=0)).astype(np.uint64)
+        return _messages(to, names, answers[back], bucket=group[0].as_py())
 
     def end(table: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = [_arrays(m) for m in replies["message"].to_pylist()] or [_arrays(b"")]
-        hashes, values = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        docs = _unpacked(table)
+        parts = [_arrays(m) for m in replies["message"].to_pylist()]
+        if ask_again:
+            bucket, names, _ = asked(docs)
+            starts = np.searchsorted(bucket, replies["bucket"].to_numpy())
+            parts = [(names[start + np.cumsum(steps).astype(np.int64)], values) for start, (steps, values) in zip(starts, parts)]
+        hashes, values = (np.concatenate([p[k] for p in parts or [_arrays(b"")]]) for k in (0, 1))
         order = np.argsort(hashes)
-        return finish(_unpacked(table), hashes[order], values[order])
+        return finish(docs, hashes[order], values[order])
 
     sent = rows.groupBy("block").applyInArrow(send, _MESSAGE)
     replies = sent.groupBy("bucket").applyInArrow(reply, _MESSAGE)

@@ -38,19 +38,28 @@ def test_scores(spark):
 
 def test_each_state_sums_to_one(spark):
     rng = random.Random(2)
-    docs = spark.createDataFrame([(k, text(rng, 50)) for k in range(60)], "doc_id long, text string")
-    model = lm.learn(docs)
-    direct, failure = model.weights()
-    size = len(model.states)
-    root = model.root(model.counts)
-    unseen = 1 - root.sum()
-    assert unseen > 0
-    for state in range(size):
-        mine = model.arcs // size == state
-        total = direct[mine].sum() + failure[state] * (1 - root[model.arcs[mine] % size].sum())
+    texts = [text(rng, 50) for _ in range(60)]
+    model = lm.learn(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    tokens = [[*t.split(), None] for t in texts]
+    seen = Counter(w for t in tokens for w in t)
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+    words = [*seen, "unseen"]
+    assert model.root(0) > 0
+    for state in set(seen) - {None}:
+        total = sum(model.chance(seen[w], seen[state], pairs[state, w]) for w in words)
         assert total == pytest.approx(1)
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    filler = "x y " * 100_000
+    docs = spark.createDataFrame([(k, filler) for k in range(10)] + [(k, "red fox") for k in (20, 21)]
+                                 + [(k, "blue owl") for k in (22, 23)] + [(30, "red fox"), (31, "red owl")],
+                                 "doc_id long, text string")
+    for size in (1 << 23, 1 << 19):
+        got = {r.doc_id: r.score for r in lm.score(docs, learns=lambda key: key < 30, block_bytes=size).collect()}
+        assert got[30] > got[31] + 2
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {r.n_known for r in lm.score(docs, learns=lambda key: False).collect()} == {0}
