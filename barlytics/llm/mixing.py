@@ -15,6 +15,9 @@ from ..session import cut_lineage
 FLATTEN = 0.85
 """Power that present shares are raised to when no targets are given; below 1 it lifts rare groups."""
 
+SHORTFALL = 0.01
+"""Share of the mix that groups with too few tokens may miss, so that a tiny group cannot shrink the whole mix."""
+
 TOPICS = {
     "tables": r" \| ",
     "licences": r"(?i)\blicen[cs]ed? ",
@@ -80,13 +83,33 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame]
     return fitted.drop(*(f"_share_{d}" for d in dimensions))
 
 
+def least_ratio(fitted: DataFrame, shortfall: float = SHORTFALL) -> float:
+    """The least ratio of fitted to present tokens at which a cell is drawn whole.
+
+    Cells above it have fewer tokens than the mix wants of them.  It is as low
+    as it can be while they miss at most ``shortfall`` of the mix in all.
+    """
+    total = fitted.agg(F.sum("fitted")).first()[0]
+    ratio = 0.0
+    while total:
+        # What is missing falls in straight pieces as the ratio rises, so Newton's steps end at the exact place.
+        want, have = fitted.where(F.col("fitted") > F.col("tokens") * ratio).agg(F.sum("fitted"), F.sum("tokens")).first()
+        better = (want - shortfall * total) / have if have else ratio
+        if better <= ratio * (1 + 1e-9):
+            break
+        ratio = better
+    return ratio or 1.0
+
+
 def with_chances(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
                  topic: Column | None = None, targets: dict[str, DataFrame] | None = None, seed: int = 11,
                  out: str = "mix") -> DataFrame:
     """``docs`` with a struct column ``out``: ``topic``, ``tokens``, ``chance`` and ``drawn``.
 
-    Chances are as high as they can be with every cell at or below 1, so the
-    drawn documents have the target shares in expectation.  The draw hashes
+    Chances are in proportion to what the mix wants of each cell.  Cells with
+    too few tokens are kept whole, and :func:`least_ratio` sets where that
+    begins, so the drawn documents have the target shares in expectation up to
+    ``SHORTFALL``.  The draw hashes
     the key and text with ``seed``: it is the same in every run, and repeated
     rows share their fate.  Null values of a dimension are a group like any
     other; documents without tokens are never drawn.  A column called ``out``
@@ -99,8 +122,8 @@ def with_chances(docs: DataFrame, key: str = "doc_id", text: str = "text", sourc
     cells = docs.select(about.alias("m")).groupBy(*(F.col(f"m.{d}").alias(d) for d in dimensions)) \
         .agg(F.sum("m.tokens").alias("tokens"))
     fitted = rake(cells, list(dimensions), targets).withColumn("ratio", F.col("fitted") / F.col("tokens"))
-    top = fitted.agg(F.max("ratio")).first()[0] or 1.0
-    chances = fitted.select(F.struct(*dimensions).alias("_cell"), F.least(F.col("ratio") / top, F.lit(1.0)).alias("_chance"))
+    whole = least_ratio(fitted)
+    chances = fitted.select(F.struct(*dimensions).alias("_cell"), F.least(F.col("ratio") / whole, F.lit(1.0)).alias("_chance"))
     rows = docs.drop(out).withColumn("_mix", about)
     cell = F.struct(*(F.col(f"_mix.{d}").alias(d) for d in dimensions))
     chance = F.coalesce("_chance", F.lit(0.0))

@@ -33,6 +33,17 @@ def test_drawn_tokens_have_the_target_shares(spark):
     assert drawn.exceptAll(mixing.draw(docs, targets=shares)).count() == 0
 
 
+def test_a_tiny_group_does_not_shrink_the_mix(spark):
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "hot").otherwise("rare").alias("source"),
+        F.lit("en").alias("lang"), F.lit("one two three " * 20).alias("text"))
+    tiny = spark.createDataFrame([(-1, "new", "xx", "one two")], docs.schema)
+    chances = lambda rows: {r.source: r.chance for r in mixing.with_chances(rows).groupBy("source").agg(F.max("mix.chance").alias("chance")).collect()}
+    before, after = chances(docs), chances(docs.union(tiny))
+    assert after["new"] == 1
+    assert all(after[s] == pytest.approx(before[s], rel=.05) for s in before)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (1, "", "s", "en"), (2, " \n", "s", "en"), (3, "a " * 50_000, "s", None),
                                   (3, "a " * 50_000, "s", None)], "doc_id long, text string, source string, lang string")
