@@ -1,7 +1,8 @@
 """Find secrets by known shapes and by how random a token looks.
 
 Everything is a SQL expression on the text.  Known shapes are regular
-expressions.  Other long tokens get an encoding (hex, base32 or base64) and
+expressions.  Other long tokens get an encoding (hex, base32, base64, or
+letters of one case with digits) and
 three tests of their symbols: chi-squared for a uniform use of the alphabet,
 the runs test, and lag-one correlation.  Tokens that the tests tell from
 random ones, with the false-discovery rate held within each length band, are
@@ -24,8 +25,14 @@ SHAPES = {
 MIN_ASSIGNED = 12
 """Shortest value that counts as assigned to a secret's name."""
 
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])([A-Za-z0-9+/_-]{20,}={0,2})(?![A-Za-z0-9+/_=-])"
-"""A token with a digit that is long enough to be tested."""
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])([A-Za-z0-9+/_-]{20,}={0,2})(?![A-Za-z0-9+/_=-])"
+"""A token with a digit that is long enough to be tested; it may follow an equals sign."""
+
+ONE_CASE = {
+    "lower": "(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}",
+    "upper": "(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}",
+}
+"""Keys of digits and letters of one case; shorter pieces between dashes are names, not keys."""
 
 NEEDED = {"assign": "[:=]", "access": "AKIA", "hex": None, "random": "[0-9]"}
 """What a text must hold for a kind to match; it spares most texts the slower search."""
@@ -33,6 +40,8 @@ NEEDED = {"assign": "[:=]", "access": "AKIA", "hex": None, "random": "[0-9]"}
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 
@@ -68,7 +77,8 @@ def encoding_of(value: Column) -> Column:
     has = lambda symbols: value.rlike(f"[{symbols}]")
     return F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$") & has("0-9") & has("A-Fa-f"), "hex") \
         .when(value.rlike("^[A-Z2-7]+=*$") & has("2-7") & has("A-Z"), "base32") \
-        .when(has("0-9") & has("A-Z") & has("a-z"), "base64")
+        .when(has("0-9") & has("A-Z") & has("a-z"), "base64") \
+        .when(value.rlike(ONE_CASE["lower"]), "lower").when(value.rlike(ONE_CASE["upper"]), "upper")
 
 
 def _tail(z: Column) -> Column:
@@ -119,7 +129,10 @@ def tokens_of(text: Column) -> Column:
     alphabets = F.create_map(*(F.lit(x) for pair in ALPHABETS.items() for x in pair))
     spelled = F.transform(F.filter(found, lambda t: t["kind"].isNotNull()), lambda t: F.struct(
         t["span"].alias("span"), alphabets[t["kind"]].alias("alphabet"),
-        F.translate(F.when(t["kind"] == "hex", F.lower(t["span"]["value"])).otherwise(t["span"]["value"]), "-_=", "+/")
+        F.translate(F.when(t["kind"] == "hex", F.lower(t["span"]["value"]))
+                    .when(t["kind"] == "lower", F.regexp_extract(t["span"]["value"], ONE_CASE["lower"], 0))
+                    .when(t["kind"] == "upper", F.regexp_extract(t["span"]["value"], ONE_CASE["upper"], 0))
+                    .otherwise(t["span"]["value"]), "-_=", "+/")
         .alias("symbols")))
     placed = F.transform(spelled, lambda t: F.struct(
         t["span"].alias("span"), F.char_length(t["alphabet"]).alias("size"),
