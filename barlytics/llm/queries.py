@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, quality, secret_scan, substrings, warc
+from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, quality, resampling, secret_scan, substrings, warc
 
 
 def _sha256(text) -> Column:
@@ -122,3 +122,9 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of near copies and the number of documents that it is linked to."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its weight for looking like the benchmark texts, and its rank if it is among the 5% drawn."""
+    ranked = resampling.with_ranks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
