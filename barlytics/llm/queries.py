@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, quality, resampling, secret_scan, substrings, warc
+from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, prefix_trie, quality, resampling, secret_scan, substrings, warc
 
 
 def _sha256(text) -> Column:
@@ -128,3 +128,22 @@ def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its weight for looking like the benchmark texts, and its rank if it is among the 5% drawn."""
     ranked = resampling.with_ranks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node of the prefix trie of conversations: members, children, leaves and the words that sharing saves.
+
+    Real logs share system prompts and openings, so each conversation first
+    gets up to three opening turns of the first one of its twenty.
+    """
+    conversations = read_table(spark, data_dir, "conversations")
+    turns = prefix_trie.in_order(prefix_trie.hashed_turns(conversations))
+    convs = conversations.select("conv_id").distinct()
+    shared = F.crc32(F.col("conv_id").cast("string")) % 4
+    openings = turns.where("conv_id % 20 = 0 AND place <= 3").withColumnRenamed("conv_id", "opener")
+    opened = convs.join(openings, (F.col("conv_id") - F.col("conv_id") % 20 == F.col("opener")) & (F.col("place") <= shared))
+    rebuilt = turns.where(F.col("place") > shared).unionByName(opened.drop("opener"))
+    trie, ends = prefix_trie.prefix_trie(rebuilt.drop("turn").withColumnRenamed("place", "turn"), convs)
+    return trie.join(prefix_trie.id_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", _sha256(F.lit(""))).alias("ends_sha256"))
