@@ -20,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import new_work_dir
+from .busy_keys import join_fact
 
 BLOCK = 4
 """Turns in a block."""
 
-BUSY_KEYS = 1000
-"""A key with more than one in this many rows is joined by sending its fact to the rows."""
-
 
 def _root() -> Column:
     return F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
@@ -48,16 +46,6 @@ def in_order(turns: DataFrame) -> DataFrame:
         Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "content", "words")))
 
 
-def _join_fact(rows: DataFrame, facts: DataFrame, key: str, held: str) -> DataFrame:
-    """``rows`` with the one row of ``facts`` for their key; ``held`` tells how many rows have it.
-
-    Rows of the few busiest keys stay where they are, so no task gathers them.
-    """
-    busy = facts.where(F.col(held) > rows.count() // BUSY_KEYS)
-    rest = rows.join(F.broadcast(busy.select(key)), key, "left_anti").join(facts, key)
-    return rows.join(F.broadcast(busy), key).unionByName(rest)
-
-
 def _kept(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -90,7 +78,7 @@ def prefix_trie(turns: DataFrame, convs: DataFrame) -> tuple[DataFrame, DataFram
                      .agg(F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("conv_id"), F.first("turns").alias("turns")),
                      f"{work}/variants")
     ways = variants.groupBy("start").agg(F.count(F.lit(1)).alias("ways"))
-    known = _kept(_join_fact(variants, ways, "start", "ways"), f"{work}/blocks")
+    known = _kept(join_fact(variants, ways, "start", "ways"), f"{work}/blocks")
     single = known.select("ways", "n_convs", "conv_id", F.inline("turns"))
     columns = ["node", "parent", "place", "words", "n_convs", "conv_id"]
     refined = single.where("ways > 1").groupBy("node", "parent", "place", "words").agg(
@@ -118,7 +106,7 @@ def prefix_trie(turns: DataFrame, convs: DataFrame) -> tuple[DataFrame, DataFram
     parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
                                                    F.col("n_children").alias("held"))
     below_top = nodes.where("place > 0")
-    linked = _join_fact(below_top.where("place = top"), parents, "parent", "held").drop("held") \
+    linked = join_fact(below_top.where("place = top"), parents, "parent", "held").drop("held") \
         .unionByName(below_top.where("place > top").withColumn("parent_conv_id", F.col("conv_id"))) \
         .unionByName(nodes.where("place = 0").withColumn("parent_conv_id", F.lit(None).cast(convs.schema["conv_id"].dataType)))
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)

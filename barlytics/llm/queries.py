@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, prefix_trie, quality, resampling, secret_scan, substrings, warc
+from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, near_vectors, prefix_trie, quality, resampling, secret_scan, substrings, warc
 
 
 def _sha256(text) -> Column:
@@ -147,3 +147,8 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     return trie.join(prefix_trie.id_digests(ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("digest", _sha256(F.lit(""))).alias("ends_sha256"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others are near copies of it, and the one of its group that is kept."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
