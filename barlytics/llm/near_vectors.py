@@ -40,6 +40,9 @@ SAMPLE = 20_000
 STRIP = 512
 """Nodes compared with those of the other tree at once."""
 
+SMALL = 64
+"""A ball with fewer points is kept as single points, which are compared faster than nodes are opened."""
+
 _SLACK = 1e-9
 """Rounding of distances; pairs closer than this to a bound are opened."""
 
@@ -90,10 +93,11 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 balls = nets(members, radius)
         if len(balls) < 2:  # one point, or points that rounding cannot tell apart
             balls = [members[k:k + 1] for k in range(len(members))] if len(members) > 1 else []
-        nodes[at] = (start, start + len(members), reach, len(nodes), len(balls))
+        below = sum(1 if len(ball) >= SMALL else len(ball) for ball in balls)
+        nodes[at] = (start, start + len(members), reach, len(nodes), below)
         if not balls:
             order.append((start, members[0]))
-        for ball in balls:
+        for ball in (part for ball in balls for part in ([ball] if len(ball) >= SMALL else ball[:, None])):
             starts[len(nodes)] = start
             todo.append((ball, radius, len(nodes)))
             nodes.append(None)
@@ -134,16 +138,17 @@ def traverse(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     upto = np.r_[0, np.cumsum(weights)]
     total = lambda lo, hi: upto[hi] - upto[lo]
 
-    def meet(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Decide pairs of nodes by their bounds; those left open are returned."""
+    def meet(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Decide pairs of nodes by their bounds, and return those left open."""
         left, right = nodes[rows], partners[columns]
-        far = left["radius"].max() + right["radius"].max()
         dots = points[left["centre"]] @ others[right["centre"]].T
-        i, j = np.nonzero(dots >= (cosine if far == 0 else 1 - (far + near + _SLACK) ** 2 / 2 if far + near < 2 else -2))
+        if left["radius"].any() or right["radius"].any():
+            i, j = np.nonzero(dots >= 1 - np.minimum(2, left["radius"][:, None] + right["radius"] + near + _SLACK) ** 2 / 2 - _SLACK)
+        else:
+            i, j = np.nonzero(dots >= cosine - _SLACK)
         dot, reach = dots[i, j], left["radius"][i] + right["radius"][j]
-        apart = np.sqrt(np.maximum(0, 2 - 2 * dot))
         one_each = (left["end"] - left["centre"])[i] + (right["end"] - right["centre"])[j] == 2
-        linked = np.where(one_each, dot >= cosine, apart + reach < near - _SLACK)
+        linked = np.where(one_each, dot >= cosine, np.sqrt(np.maximum(0, 2 - 2 * dot)) + reach < near - _SLACK)
         pairs = linked & one_each
         x, y = left["centre"][i[pairs]], right["centre"][j[pairs]] + shift
         np.add.at(links.count, x, weights[y])
@@ -157,23 +162,25 @@ def traverse(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
                 links.count[low + shift:high + shift] += total(lo, hi)
             links.join(np.arange(lo, hi), low + shift)
             links.join(np.arange(low, high) + shift, lo)
-        open_ = ~linked & ~one_each & (apart <= reach + near + _SLACK)
-        return zip(rows[i[open_]].tolist(), columns[j[open_]].tolist())
-
-    def opened(tree: np.ndarray, at: int) -> list[np.ndarray]:
-        """The children of a node, single points apart from wider nodes; a single point stands for itself."""
-        node = tree[at]
-        below = np.arange(node["child"], node["child"] + node["children"]) if node["children"] else np.array([at])
-        wide = tree["radius"][below] > 0
-        return [part for part in (below[wide], below[~wide]) if len(part)]
-
-    todo = [(0, 0)]
+        left_open = ~linked & ~one_each
+        return rows[i[left_open]], columns[j[left_open]]
+
+    def opened(tree: np.ndarray, parents: np.ndarray, met: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The children of each parent, with all nodes that it is open with."""
+        order = np.argsort(parents, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(parents[order])) + 1) if len(order) else ():
+            node = tree[parents[part[0]]]
+            yield np.arange(node["child"], node["child"] + node["children"]), met[part]
+
+    root = np.zeros(1, np.int64)
+    todo = [(root, root)]
     while todo:
-        one, other = todo.pop()
-        for rows in opened(nodes, one):
-            for columns in opened(partners, other):
-                for k in range(0, len(rows), STRIP):
-                    todo += meet(rows[k:k + STRIP], columns)
+        rows, columns = todo.pop()
+        for k in range(0, len(rows), STRIP):
+            one, other = meet(rows[k:k + STRIP], columns)
+            wider = (nodes["children"][one] > 0) & (nodes["radius"][one] > partners["radius"][other]) | (partners["children"][other] == 0)
+            todo += opened(nodes, one[wider], other[wider])
+            todo += [(met, below) for below, met in opened(partners, other[~wider], one[~wider])]
     if same:
         links.count -= weights
 

@@ -64,3 +64,28 @@ def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert nv.near_vectors(table.limit(0)).count() == 0
     assert list(map(tuple, nv.near_vectors(table).collect())) == [(1, 0, 1, True)]
+
+
+@pytest.mark.parametrize("small", [2, 5, 64])
+def test_traversal_of_deep_trees_equals_all_pairs(monkeypatch, small):
+    monkeypatch.setattr(nv, "SMALL", small)
+    for size in (3, 24):
+        points = nv._unit(np.array(clustered(np.random.default_rng(size), 400, size)))
+        half, weights = len(points) // 2, np.arange(len(points)) % 3 + 1
+        trees = []
+        for part in (np.arange(half), np.arange(half, len(points))):
+            order, nodes = nv.cover_tree(points[part])
+            trees.append((part[order], (points[part[order]], nodes)))
+        order = np.concatenate([t[0] for t in trees])
+        near = points[order] @ points[order].T >= 0.9
+        (_, a), (_, b) = trees
+        links = nv.Links(len(points))
+        nv.traverse(a, b, weights[order], 0.9, links)
+        across = near.copy()
+        across[:half, :half] = across[half:, half:] = False
+        assert (links.count == across @ weights[order]).all()
+        inside = nv.Links(half)
+        nv.traverse(a, a, weights[order[:half]], 0.9, inside)
+        assert (inside.count == near[:half, :half] @ weights[order[:half]] - weights[order[:half]]).all()
+        links.join(*np.nonzero(near))
+        assert (links.label[near.nonzero()[0]] == links.label[near.nonzero()[1]]).all()
