@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from barlytics.functions.calendar import bar_year
 from barlytics.operators.performance import yearly_performance, INF
 from barlytics.plans.reports import load_trades
 from barlytics.sources.tables import read_table, instruments_by_symbol
@@ -108,3 +109,22 @@ def portfolio_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly performance of each run over all its symbols together."""
     return yearly_performance(load_trades(spark, data_dir, cluster_by=None), keys=("run_id",)).select(
         "run_id", "year", "trades", "win_rate", "total_pnl", "avg_pnl", "profit_factor", "sharpe", "sortino")
+
+
+def results_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved results by run, asset class and year, with every subtotal and the grand total.
+
+    A NULL in one of the three columns means "all".  Trades are summed per run,
+    symbol and year first, so only those rows are repeated for the eight
+    groupings.  Symbols outside the security master are of class 'unknown'.
+    """
+    trades = load_trades(spark, data_dir, cluster_by=None).withColumn("year", bar_year("entry_date"))
+    classes = read_table(spark, data_dir, "instruments").groupBy("symbol").agg(F.min_by("asset_class", "instrument_id").alias("asset_class"))
+    parts = _ledger_partials(trades, ("run_id", "symbol", "year")).join(classes, "symbol", "left") \
+        .fillna("unknown", ["asset_class"])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return parts.cube("run_id", "asset_class", "year").agg(
+        F.sum("trades").alias("trades"), F.countDistinct("symbol").alias("symbols"), total("pnl").alias("total_pnl"),
+        (F.lit(100.0) * F.sum("winners") / F.sum("trades")).alias("win_rate"),
+        F.when(total("gross_loss") == 0, F.lit(INF)).otherwise(F.abs(total("gross_profit") / total("gross_loss"))).alias("profit_factor")) \
+        .where("trades > 0")

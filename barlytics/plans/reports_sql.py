@@ -184,3 +184,14 @@ classes AS (
 SELECT run_id, c.asset_class, count(DISTINCT t.symbol) AS symbols, count(*) AS trades,
        coalesce(sum(pnl_dollars), 0.0) AS total_pnl, {WIN_RATE} AS win_rate, {PROFIT_FACTOR} AS profit_factor
 FROM trades t LEFT JOIN classes c ON c.symbol = t.symbol GROUP BY run_id, c.asset_class"""
+
+
+# One query for each of the eight groupings.
+RESULTS_CUBE_SQL = "WITH" + TRADES_CTE + """,
+classes AS (SELECT symbol, arg_min(asset_class, instrument_id) AS asset_class FROM instruments GROUP BY symbol),
+t AS (SELECT run_id, coalesce(c.asset_class, 'unknown') AS asset_class, CAST(year(entry_date) AS INTEGER) AS year, trades.symbol, pnl_dollars
+      FROM trades LEFT JOIN classes c ON c.symbol = trades.symbol)
+""" + " UNION ALL ".join(f"""
+SELECT {a} AS run_id, {b} AS asset_class, {c} AS year, count(*) AS trades, count(DISTINCT symbol) AS symbols,
+       coalesce(sum(pnl_dollars), 0.0) AS total_pnl, {WIN_RATE} AS win_rate, {PROFIT_FACTOR} AS profit_factor
+FROM t GROUP BY {a}, {b}, {c} HAVING count(*) > 0""" for a in ("run_id", "NULL") for b in ("asset_class", "NULL") for c in ("year", "NULL"))

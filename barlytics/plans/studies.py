@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.functions.calendar import bar_year
-from barlytics.operators.ledger import LEDGER_COLUMNS, admitted_positions, price_trades
-from barlytics.operators.signals import with_signals
+from barlytics.functions.rounding import round_cents
+from barlytics.operators.ledger import LEDGER_COLUMNS, admitted_positions, position_plan, price_trades, signal_rows
+from barlytics.operators.signals import with_next_fill, with_signals
 from barlytics.params import DEFAULT_PARAMS, StrategyParams
 from barlytics.plans.common import load_current_bars
 from barlytics.sources.history import first_and_current_bars
@@ -59,3 +60,28 @@ def ledger_revision_impact(spark: SparkSession, data_dir: str, params: StrategyP
         "symbol", "entry_index", F.coalesce("first.entry_date", "current.entry_date").alias("entry_date"),
         status.alias("status"),
         *(F.col(f"{v}.{c}").alias(f"{v}_{c}") for v in ("first", "current") for c in ("exit_date", "pnl_dollars")))
+
+
+def trade_excursions(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """How far each trade ran against and for its holder before it closed.
+
+    An exit closes every position, so the bars between two exit fills are held
+    to the same end.  Read backwards from there, the running extremes at a
+    trade's first bar are those of all bars it was held for: no join of trades
+    with bars, however long they are held.
+    """
+    series = Window.partitionBy("symbol").orderBy("ts")
+    bars = with_next_fill(with_signals(load_current_bars(spark, data_dir), params))
+    bars = bars.withColumn("_sold", F.coalesce(F.lag("signal_exit").over(series), F.lit(False)).cast("long"))
+    bars = bars.withColumn("_held", F.sum("_sold").over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    to_exit = Window.partitionBy("symbol", "_held").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bars = bars.withColumn("_ahead", F.struct(F.min(F.least("low", "high")).over(to_exit).alias("low"),
+                                              F.max(F.greatest("low", "high")).over(to_exit).alias("high")))
+    bars = bars.withColumn("_ahead", F.lead("_ahead").over(series))
+    trades = position_plan(signal_rows(bars), params.max_open).where("admitted AND exit_fill IS NOT NULL")
+    bought, sold = F.col("fill.open"), F.col("exit_fill.open")
+    dollars = lambda price: round_cents((price - bought) * params.point_value)
+    return trades.select(
+        "symbol", F.col("fill.index").alias("entry_index"), F.col("exit_fill.index").alias("exit_index"),
+        (F.col("exit_fill.index") - F.col("fill.index")).alias("bars_held"), dollars(sold).alias("pnl_dollars"),
+        dollars(F.least(bought, sold, "_ahead.low")).alias("worst_pnl"), dollars(F.greatest(bought, sold, "_ahead.high")).alias("best_pnl"))

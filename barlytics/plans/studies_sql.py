@@ -44,3 +44,16 @@ valued AS (
 SELECT *, realised_pnl + open_pnl AS equity, max(realised_pnl + open_pnl) OVER s AS peak,
        realised_pnl + open_pnl - max(realised_pnl + open_pnl) OVER s AS drawdown
 FROM valued WINDOW s AS (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING)"""
+
+# Every trade against every bar it was held for.
+TRADE_EXCURSIONS_SQL = "WITH" + PLAN_CTE + """,
+trades AS (SELECT e.symbol, e.fill_index, e.fill_open, x.exit_index, x.exit_open
+           FROM entries e JOIN exits x ON x.symbol = e.symbol AND x.episode = e.episode + 1 WHERE e.rnk <= 3),
+held AS (
+  SELECT t.*, min(least(b.low, b.high)) AS lowest, max(greatest(b.low, b.high)) AS highest
+  FROM trades t JOIN signals b ON b.symbol = t.symbol AND b.bar_index >= t.fill_index AND b.bar_index < t.exit_index GROUP BY ALL),
+seen AS (SELECT *, least(fill_open, exit_open, lowest) AS least, greatest(fill_open, exit_open, highest) AS most FROM held)
+SELECT symbol, fill_index AS entry_index, exit_index, exit_index - fill_index AS bars_held,
+       CAST(printf('%.2f', (exit_open - fill_open) * 20) AS DECIMAL(18,2)) AS pnl_dollars,
+       CAST(printf('%.2f', (least - fill_open) * 20) AS DECIMAL(18,2)) AS worst_pnl,
+       CAST(printf('%.2f', (most - fill_open) * 20) AS DECIMAL(18,2)) AS best_pnl FROM seen"""
