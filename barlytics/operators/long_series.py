@@ -17,14 +17,14 @@ whose windows run over chunks, not bars:
 - the first exit fill of later chunks closes positions that no exit in
   their own chunk closes.
 
-The result equals the plain window form exactly.  The rows are
-checkpointed (reliably, to the cluster's checkpoint folder) where they feed
-both a per-chunk table and the join back to it, so the input is computed
-once.
+The result equals the plain window form exactly.  All bars are cached on
+disk while the per-chunk tables are made from them, and a lost part is
+computed again.  The few signal bars left are checkpointed.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from barlytics.functions.strength import strength_trading
@@ -60,9 +60,8 @@ def chunked_positions(bars: DataFrame, chunk: F.Column, params: StrategyParams =
         "_next": F.lead(F.struct("ts", "open")).over(local),
         "_from_end": F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("ts").desc())),
     })
-    # The rows feed both the per-chunk table and the join back to it; a
-    # reliable checkpoint computes them once.
-    rows = cut_lineage(rows)
+    # The rows feed both the per-chunk table and the join back to it.
+    every_bar = rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     # Per chunk: rows, first bar, and the last n - 1 lows in time order.
     tail = F.array_sort(F.collect_list(F.when(F.col("_from_end") < n, F.struct("ts", "low"))))
@@ -107,6 +106,7 @@ def chunked_positions(bars: DataFrame, chunk: F.Column, params: StrategyParams =
                          ignorenulls=True).over(local_run),
         "_lexit": F.last(F.when(F.col("signal_exit"), F.col("fill")), ignorenulls=True).over(local_later)})
     rows = cut_lineage(rows)
+    every_bar.unpersist()
 
     # Per chunk: exits, fillable entries, entry count at its last exit, first exit fill.
     state = rows.groupBy(*keys).agg(

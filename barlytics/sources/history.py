@@ -8,12 +8,11 @@ here, so that no later comparison treats NaN as a large number.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barlytics.functions.strength import nan_to_null
+from barlytics.sources.epochs import Epoch, live_epochs, merge_due, read_epochs
 from barlytics.sources.sinks import write_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -135,14 +134,30 @@ def _bucket() -> F.Column:
 def upsert_history_table(spark, table_path: str, batches: DataFrame, epoch: int | None = None) -> None:
     """Add download batches to the history table at ``table_path``.
 
-    Each call writes a folder of its own, named by ``epoch`` or else uniquely,
-    and touches no other file.  A stop at any moment therefore leaves earlier
-    batches whole, and repeating an epoch replaces only that epoch.  Versions
-    of a bar are settled by :func:`read_history_table`.
+    Each call writes a folder of its own, named by ``epoch`` or else by the
+    next free number, and touches no other file.  A stop at any moment
+    therefore leaves earlier batches whole, and repeating an epoch replaces
+    only that epoch.  Versions of a bar are settled by
+    :func:`read_history_table`.  Earlier folders are merged when enough have
+    gathered, keeping the current version of each bar.
     """
-    name = uuid.uuid4().hex if epoch is None else epoch
+    def merge(epochs: list[Epoch], name: str) -> None:
+        rows = current_bars(_stored_rows(spark, table_path, epochs, batches.schema).drop("epoch", "bucket"), cluster_by_symbol=False)
+        write_table(rows.withColumn("bucket", _bucket()), f"{table_path}/epoch={name}", partition_by=["bucket"])
+
+    merge_due(spark, table_path, merge)
+    name, mode = epoch, "overwrite"
+    if epoch is None:
+        numbers = [e.last for e in live_epochs(spark, table_path) if e.series == "run"]
+        # Two runs that pick one number at once must not replace each other: the later one fails.
+        name, mode = f"run{max(numbers, default=-1) + 1}", "errorifexists"
     write_table(clean_prices(batches).withColumn("bucket", _bucket()), f"{table_path}/epoch={name}",
-                partition_by=["bucket"])
+                partition_by=["bucket"], mode=mode)
+
+
+def _stored_rows(spark, table_path: str, epochs: list[Epoch], schema) -> DataFrame:
+    stored = StructType([*schema.fields, StructField("epoch", StringType()), StructField("bucket", IntegerType())])
+    return read_epochs(spark, table_path, epochs, stored)
 
 
 def read_history_table(spark, table_path: str, schema, symbols: DataFrame | None = None) -> DataFrame:
@@ -150,8 +165,7 @@ def read_history_table(spark, table_path: str, schema, symbols: DataFrame | None
 
     Only the buckets of the wanted symbols are read.
     """
-    stored = StructType([*schema.fields, StructField("epoch", StringType()), StructField("bucket", IntegerType())])
-    rows = spark.read.schema(stored).parquet(table_path)
+    rows = _stored_rows(spark, table_path, live_epochs(spark, table_path), schema)
     if symbols is not None:
         buckets = [r[0] for r in symbols.select(_bucket()).distinct().collect()]
         rows = rows.where(F.col("bucket").isin(buckets)).join(symbols.select("symbol").distinct(), "symbol", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barlytics.sources.bar_files import file_layouts, typed_lines, rejected_files, last_line_bars
 from barlytics.streaming.feeds import file_stream, start_batches
-from barlytics.streaming.snapshots import path_exists
+from barlytics.sources.epochs import path_exists
 
 LAYOUT_COLUMNS = ("file_id", "path", "symbol", "downloaded_at", "missing")
 

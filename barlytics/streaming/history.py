@@ -16,7 +16,7 @@ from barlytics.operators.signals import with_signals
 from barlytics.params import DEFAULT_PARAMS, StrategyParams
 from barlytics.sources.history import read_history_table, upsert_history_table
 from barlytics.streaming.feeds import file_stream, start_batches
-from barlytics.streaming.snapshots import write_epoch, read_current
+from barlytics.streaming.snapshots import merge_epochs, read_current, write_epoch
 
 SIGNAL_COLUMNS = ("symbol", "ts", "bar_index", "strength", "rolling_low", "signal_entry", "signal_exit")
 
@@ -45,6 +45,7 @@ def apply_signal_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     invalidates is retracted because its symbol's newer epoch lacks it.
     """
     history_path = f"{root}/history"
+    merge_epochs(spark, f"{root}/signals", ("symbol",))
     upsert_history_table(spark, history_path, batch, batch_id)
     bars, touched = _touched_bars(spark, history_path, batch, schema)
     sig = with_signals(bars, params).where(F.col("signal_entry") | F.col("signal_exit"))
@@ -72,6 +73,7 @@ def apply_ledger_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     stop at any point between or inside them gives the same ledger.
     """
     history_path = f"{root}/history"
+    merge_epochs(spark, f"{root}/ledger", ("symbol",))
     upsert_history_table(spark, history_path, batch, batch_id)
     bars, touched = _touched_bars(spark, history_path, batch, schema)
     ledger = price_trades(admitted_positions(with_signals(bars, params), params.max_open), params.point_value)

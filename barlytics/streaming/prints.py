@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.operators.bars import prints_to_bars
 from barlytics.streaming.feeds import file_stream, start_batches
-from barlytics.streaming.snapshots import write_epoch, read_current
+from barlytics.streaming.snapshots import merge_epochs, read_current, write_epoch
 
 SCOPE = ("symbol", "day")
 PRINT_COLUMNS = ("trade_id", "symbol", "ts", "price", "size", "venue", "trade_condition", "received_at")
@@ -42,6 +42,8 @@ def apply_print_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     rewrites the same epoch, so no print is lost or counted twice.
     """
     state_root, bars_root = f"{root}/prints", f"{root}/minute_bars"
+    for table in (state_root, bars_root):
+        merge_epochs(spark, table, SCOPE)
     incoming = batch.select(*PRINT_COLUMNS).withColumn("day", F.to_date("ts"))
     state = read_current(spark, state_root, SCOPE, before_epoch=batch_id)
     scopes = incoming.select(*SCOPE)

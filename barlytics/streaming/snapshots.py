@@ -17,11 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from barlytics.sources.epochs import Epoch, last_batch, live_epochs, merge_due, read_epochs
 
 
 def write_epoch(data: DataFrame, scope: DataFrame, root: str, epoch: int) -> None:
@@ -30,25 +26,32 @@ def write_epoch(data: DataFrame, scope: DataFrame, root: str, epoch: int) -> Non
     scope.distinct().write.mode("overwrite").parquet(f"{root}/scope/epoch={epoch}")
 
 
-def read_current(spark: SparkSession, root: str, scope_cols, schema=None,
-                 before_epoch: int | None = None) -> DataFrame | None:
+def merge_epochs(spark: SparkSession, root: str, scope_cols) -> None:
+    """Merge earlier epochs when enough have gathered, so that readers open few folders.
+
+    The merged scope list is written last and is what readers go by.
+    """
+    def merge(epochs: list[Epoch], name: str) -> None:
+        _current(spark, root, scope_cols, epochs).write.mode("overwrite").parquet(f"{root}/data/epoch={name}")
+        read_epochs(spark, f"{root}/scope", epochs).select(*scope_cols).distinct() \
+            .write.mode("overwrite").parquet(f"{root}/scope/epoch={name}")
+
+    merge_due(spark, f"{root}/scope", merge)
+
+
+def _current(spark: SparkSession, root: str, scope_cols, epochs: list[Epoch]) -> DataFrame:
+    latest = read_epochs(spark, f"{root}/scope", epochs).groupBy(*scope_cols).agg(F.max(last_batch()).alias("_batch"))
+    data = read_epochs(spark, f"{root}/data", epochs).withColumn("_batch", last_batch())
+    return data.join(latest, [*scope_cols, "_batch"], "left_semi").drop("epoch", "_batch")
+
+
+def read_current(spark: SparkSession, root: str, scope_cols, before_epoch: int | None = None) -> DataFrame | None:
     """Current rows: per scope, the rows of the latest epoch that recomputed it.
 
     With ``before_epoch`` only earlier epochs count: the state a micro-batch
     saw when it first ran, so a replay of it reads neither its own earlier
-    output nor a folder it is about to overwrite.  Returns ``None`` before
-    the first epoch is complete.
+    output nor a folder it is about to overwrite.  Returns ``None`` when no
+    such epoch is complete.
     """
-    if not path_exists(spark, f"{root}/scope"):
-        return None
-    scope = spark.read.parquet(f"{root}/scope")
-    if before_epoch is not None:
-        scope = scope.where(F.col("epoch") < before_epoch)
-    latest = scope.groupBy(*scope_cols).agg(F.max("epoch").alias("epoch"))
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema.add("epoch", "long") if "epoch" not in schema.fieldNames() else schema)
-    data = reader.parquet(f"{root}/data")
-    if before_epoch is not None:
-        data = data.where(F.col("epoch") < before_epoch)
-    return data.join(latest, [*scope_cols, "epoch"], "left_semi").drop("epoch")
+    epochs = [e for e in live_epochs(spark, f"{root}/scope") if before_epoch is None or e.last < before_epoch]
+    return _current(spark, root, scope_cols, epochs) if epochs else None
