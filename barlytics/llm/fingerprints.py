@@ -1,10 +1,11 @@
 """Document fingerprints from closed syncmers.
 
-A text is cut into units, and every run of ``SPAN`` units is a candidate.  It
-is chosen when the smallest hash among its inner runs lies at its first or
-last place.  That depends on the run alone, so a passage gives the same
-anchors wherever it stands, and an edit changes only the anchors that touch
-it.  The smallest anchor hashes form the fingerprint.  All of it is SQL.
+A text is cut into units of a few characters, and every run of six units is a
+candidate.  It holds three shorter runs of four, and is chosen when the
+smallest of their hashes lies at its first or last place.  That depends on the
+run alone, so a passage gives the same anchors wherever it stands, and an edit
+changes only the anchors that touch it.  The smallest anchor hashes form the
+fingerprint, more of them for longer texts.  All of it is SQL.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SPAN = 4
-"""Units in a candidate; its inner runs are the pairs of neighbours."""
+UNIT = "(?s)[b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z0-9]*."
+"""Consonants and digits up to the next other character, so units meet again right after an edit.
 
-SIZE = 64
-"""Most anchors in a fingerprint."""
+Any character outside ASCII ends a unit too, which suits scripts without spaces.
+"""
+
+LEAST = 64
+"""A text with up to this many anchors keeps them all."""
 
-SHORT_TEXT = 600
-"""Texts with fewer characters use characters as units, others use words."""
+SHARE = 16
+"""Of further anchors, one in this many is kept."""
 
 BLOCK_BYTES = 32 << 20
 """Text that is sorted together when each document is set beside the next."""
@@ -28,42 +32,79 @@ BLOCK_BYTES = 32 << 20
 MAX_BLOCKS = 10_000
 
 
+def units(text: Column) -> Column:
+    """The units of a text; joined again, they are the text."""
+    return F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
+
+
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _ahead(values: Column, steps: int) -> Column:
+    return F.slice(values, F.lit(1 + steps), F.size(values))
+
+
+def _doubled(runs: Column, length: int) -> Column:
+    """Hashes of runs of twice ``length`` units, from those of ``length`` units."""
+    return F.transform(F.arrays_zip(runs.alias("a"), _ahead(runs, length).alias("b")), lambda r: F.xxhash64(r["a"], r["b"]))
+
+
 def anchors(text: Column) -> Column:
-    """Distinct closed syncmers of a text as hashes, in rising order."""
-    units = F.split(text, F.when(F.char_length(text) < SHORT_TEXT, "").otherwise("[ \\t-\\r]+"))
-    words = F.transform(units, lambda w: F.xxhash64(w))
-    inner = lambda h: F.transform(
-        F.arrays_zip(h.alias("a"), F.slice(h, F.lit(2), F.size(h)).alias("b")), lambda p: F.xxhash64(p["a"], p["b"]))
+    """The closed syncmers of a text in order: ``hash``, and the unit ``at`` which each begins.
+
+    Positions let passages be matched: between two texts that share one, its
+    anchors lie at a constant distance.
+    """
+    return F.filter(F.transform(_candidates(text), lambda r, at: F.struct(_hash(r).alias("hash"), at.alias("at"), _closed(r).alias("closed"))),
+                    lambda r: r["closed"])
+
+
+def _candidates(text: Column) -> Column:
+    """For each run of six units, the hashes of its three runs of four."""
+    def three(runs: Column) -> Column:
+        # The last five entries run over the end of the text.
+        zipped = F.arrays_zip(runs.alias("a"), _ahead(runs, 1).alias("b"), _ahead(runs, 2).alias("c"))
+        return F.slice(zipped, F.lit(1), F.greatest(F.size(runs) - 5, F.lit(0)))
+
+    one = F.transform(units(text), lambda u: F.xxhash64(u))
+    return _bind(one, lambda h: _bind(_doubled(h, 1), lambda pairs: _bind(_doubled(pairs, 2), three)))
 
-    def chosen(pairs: Column) -> Column:
-        runs = F.arrays_zip(pairs.alias("a"), F.slice(pairs, F.lit(2), F.size(pairs)).alias("b"),
-                            F.slice(pairs, F.lit(3), F.size(pairs)).alias("c"))
-        closed = F.filter(runs, lambda r: r["c"].isNotNull() & ((r["a"] <= r["b"]) | (r["c"] <= r["b"])))
-        return F.array_sort(F.array_distinct(F.transform(
-            closed, lambda r: F.xxhash64(r["a"], r["c"]).bitwiseAND(F.lit((1 << 63) - 1)))))
 
-    bind = lambda value, use: F.transform(F.array(value), use)[0]
-    return bind(words, lambda h: bind(inner(h), chosen))
+def _closed(run: Column) -> Column:
+    return (run["a"] <= run["b"]) | (run["c"] <= run["b"])
 
 
-def fingerprint(text: Column, size: int = SIZE) -> Column:
-    """The ``size`` smallest anchors in hexadecimal, joined by points.
+def _hash(run: Column) -> Column:
+    return F.xxhash64(run["a"], run["c"]).bitwiseAND(F.lit((1 << 32) - 1))
+
+
+def fingerprint(text: Column) -> Column:
+    """The smallest anchors in hexadecimal, joined by points.
 
     A text with no anchor, such as an empty one or a few characters, has the
     hash of the whole text.  Null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    kept = F.slice(anchors(text), 1, size)
-    return F.transform(F.array(kept), lambda a: F.when(F.size(a) > 0, F.array_join(
-        F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), ".")).otherwise(F.lpad(F.hex(F.xxhash64(text)), 16, "0")))[0]
+    hashes = F.sort_array(F.array_distinct(F.transform(F.filter(_candidates(text), _closed), _hash)))
+    kept = _bind(hashes, lambda h: F.slice(h, F.lit(1), LEAST + F.floor(F.size(h) / SHARE).cast("int")))
+    return _bind(kept, lambda a: F.when(F.size(a) > 0, F.array_join(
+        F.transform(a, lambda h: F.lpad(F.hex(h), 8, "0")), ".")).otherwise(F.lpad(F.hex(F.xxhash64(text)), 16, "0")))
+
 
+def likeness(one: Column, other: Column) -> Column:
+    """Estimated share of anchors that two fingerprints' texts have in common, from 0 to 1.
+
+    The smallest anchors of both texts together are an even sample of them, as
+    far as the shorter fingerprint reaches.
+    """
+    def shared(a: Column, b: Column) -> Column:
+        sample = F.slice(F.sort_array(F.array_union(a, b)), F.lit(1), F.greatest(F.lit(LEAST), F.least(F.size(a), F.size(b))))
+        return _bind(sample, lambda rest: F.size(F.array_intersect(F.array_intersect(a, b), rest)) / F.size(rest))
 
-def likeness(one: Column, other: Column, size: int = SIZE) -> Column:
-    """Estimated share of anchors that two fingerprints' texts have in common, from 0 to 1."""
-    a, b = F.split(one, "\\."), F.split(other, "\\.")
-    rest = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
     return F.when(one == other, 1.0).otherwise(
-        F.size(F.array_intersect(F.array_intersect(a, b), rest)) / F.size(rest))
+        _bind(F.split(one, "\\."), lambda a: _bind(F.split(other, "\\."), lambda b: shared(a, b))))
 
 
 def beside_next(docs: DataFrame, key: str, columns: list[str], text: str = "text",
