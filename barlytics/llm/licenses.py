@@ -8,6 +8,7 @@ is matched is the coverage.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -19,16 +20,44 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from .words import ALPHANUMERIC, Words, with_column
 
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+    "AGPL-3.0": "This work is licensed under the [GNU Affero General Public License version 3].",
+    "Apache-2.0": "Licensed under the [Apache License, Version 2.0].",
+    "Apache-2.0-header": "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except "
                          "in compliance with the License. You may obtain a copy of the License at",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "BSD": "Released under the [BSD License].",
+    "BSD-2-Clause": "Released under the [BSD 2-Clause License].",
+    "BSD-3-Clause": "Released under the [BSD 3-Clause License].",
+    "BSD-grant": "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that "
+                 "the following conditions are met",
+    "CC-BY-4.0": "Licensed under [CC BY 4.0].",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0].",
+    "CC-BY-NC-ND-4.0": "Licensed under [CC BY-NC-ND 4.0].",
+    "CC-BY-NC-SA-4.0": "Licensed under [CC BY-NC-SA 4.0].",
+    "CC-BY-ND-4.0": "Licensed under [CC BY-ND 4.0].",
+    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4.0].",
+    "CC0-1.0": "Released under [CC0 1.0].",
+    "EPL-2.0": "Licensed under the [Eclipse Public License, version 2.0].",
+    "GPL-2.0": "This work is licensed under the [GNU General Public License, version 2].",
+    "GPL-2.0-header": "under the terms of the [GNU General Public License] as published by the Free Software Foundation; "
+                      "either [version 2] of the License",
+    "GPL-3.0": "This work is licensed under the [GNU General Public License, version 3].",
+    "GPL-3.0-header": "under the terms of the [GNU General Public License] as published by the Free Software Foundation, "
+                      "either [version 3] of the License",
+    "ISC": "Released under the [ISC License].",
+    "ISC-grant": "[Permission to use, copy, modify, and/or distribute this software] for any purpose with or without fee is "
+                 "hereby granted",
+    "LGPL-2.1": "This work is licensed under the [GNU Lesser General Public License, version 2.1].",
+    "LGPL-3.0": "This work is licensed under the [GNU Lesser General Public License, version 3].",
+    "MIT": "Released under the [MIT License].",
+    "MIT-grant": "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MPL-2.0": "Licensed under the [Mozilla Public License, Version 2.0].",
+    "Unlicense": "This is [free and unencumbered software] released into the public domain.",
 }
-"""Short license notices by name; callers may pass their own."""
+"""Short license notices by name; callers may pass their own.
+
+The words in brackets tell a license from all others.  They must all occur, side by side.
+"""
 
 COVERAGE = 0.8
 """Share of a template's words that a notice must match."""
@@ -86,17 +115,21 @@ class NoticeFinder:
         self.coverage = coverage
         self.templates = {}
         for name, text in notices.items():
-            hashes = Words(pa.array([text]), ALPHANUMERIC, fold=True).hash.tolist()
-            if hashes:
-                self.templates[name] = hashes
+            words = Words(pa.array(re.split(r"[\[\]]", text)), ALPHANUMERIC, fold=True)
+            telling = [(a, b) for a, b in zip(words.first[1::2].tolist(), words.first[2::2].tolist()) if a < b]
+            if len(words.hash):
+                self.templates[name] = words.hash.tolist(), telling
 
     def find(self, batch: pa.RecordBatch, text: str) -> pa.Array:
         """The notices of each row in order of place; of notices that overlap, the one with more matched words."""
         words = Words(batch.column(text), ALPHANUMERIC, fold=True)
         found: list[list[tuple]] = [[] for _ in range(len(words))]
         end_of = np.repeat(words.first[1:], np.diff(words.first))
-        for name, template in self.templates.items():
+        for name, (template, telling) in self.templates.items():
             size = len(template)
+            told = self._places(words.hash, template[slice(*telling[0])]) if telling else None
+            if telling and not len(told):
+                continue
             known = np.zeros(1 << 16, bool)
             known[np.array(template, np.uint64) & np.uint64(0xFFFF)] = True
             inside = np.flatnonzero(known[words.hash & np.uint64(0xFFFF)])
@@ -104,13 +137,18 @@ class NoticeFinder:
             need = max(1, int(np.ceil(self.coverage * size)))
             reach = np.searchsorted(inside, np.minimum(inside + 2 * size, end_of[inside]))
             starts = inside[reach - np.arange(len(inside)) >= need]
+            if telling:
+                starts = starts[np.searchsorted(told, starts) < np.searchsorted(told, starts + 2 * size)]
             after = -1
             for at in starts.tolist():
                 if at < after:
                     continue
                 last = int(end_of[at])
                 pairs = align(template, words.hash[at:min(at + 2 * size, last)].tolist())
-                if len(pairs) < self.coverage * size:
+                place = dict(pairs)
+                side_by_side = all(b - 1 in place and a in place and place[b - 1] - place[a] == b - 1 - a
+                                   and all(k in place for k in range(a, b)) for a, b in telling)
+                if len(pairs) < self.coverage * size or not side_by_side:
                     continue
                 begin, end = at + pairs[0][1], at + pairs[-1][1] + 1
                 doc = int(np.searchsorted(words.first, at, "right")) - 1
@@ -122,6 +160,14 @@ class NoticeFinder:
                         pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
                                             ("first_word", pa.int64()), ("end_word", pa.int64())])))
 
+    @staticmethod
+    def _places(hashes: np.ndarray, phrase: list[int]) -> np.ndarray:
+        """Where the words of a phrase stand side by side."""
+        at = np.flatnonzero(hashes[:max(0, len(hashes) - len(phrase) + 1)] == np.uint64(phrase[0]))
+        for k, word in enumerate(phrase[1:], 1):
+            at = at[hashes[at + k] == np.uint64(word)]
+        return at
+
     @staticmethod
     def _best(found: list[tuple]) -> list[tuple]:
         kept: list[tuple] = []
