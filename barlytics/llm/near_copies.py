@@ -136,8 +136,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     connect, named by its smallest id.  ``n_links`` counts the other documents
     that a document is linked to, copies included.  Words end at ASCII white
     space and keep their case.  Texts without words are linked to none, rows
-    that share an id are one document with the shingles of all, and a null id
-    is a document like any other.
+    that share an id should have one text, since only one of their texts is
+    compared, and a null id is a document like any other.
     """
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, SKETCH + 1, dtype=np.uint64))

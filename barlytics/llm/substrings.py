@@ -1,11 +1,10 @@
-"""Remove passages that an earlier document has, by relative Lempel-Ziv parsing.
-
-The reference is every document with a smaller id, held as an index of word
-windows that is split into blocks by hash.  Each document is parsed from left
-to right against it: a factor is the longest stretch whose windows all occur
-in one earlier document.  Windows are also looked up where a factor ends, so
-a copy that spans two factors is found.  Factors of a window or more are
-duplicate spans.
+"""Remove passages that an earlier document has.
+
+Every window of words is looked up in an index of all documents, split by
+hash, for the first document that has it.  Neighbouring windows with the same
+source are joined into a factor, and factors are duplicate spans.  A factor is
+split where a still earlier document has a window, so it is not always the
+longest match with one source, and its windows may lie apart there.
 """
 
 from __future__ import annotations
