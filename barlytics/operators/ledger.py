@@ -75,12 +75,13 @@ def signal_rows(signals: DataFrame, keys=("symbol",), order="ts") -> DataFrame:
     return df.where(F.col("signal_entry") | F.col("signal_exit"))
 
 
-def admitted_positions(signals: DataFrame, max_open, keys=("symbol",), order="ts") -> DataFrame:
+def admitted_positions(signals: DataFrame, max_open, keys=("symbol",), order="ts", also=()) -> DataFrame:
     """One row per entry signal that opens a position, closed or not.
 
     Columns: the keys, signal_index, episode, rank, fill_index, fill_ts,
     fill_open, and exit_index, exit_ts, exit_open of the closing fill (NULL
-    for a position never closed).
+    for a position never closed), and the columns of the signal bar named in
+    ``also``.
     """
     plan = position_plan(signal_rows(signals, keys, order), max_open, keys, order)
     return plan.where("admitted").select(
@@ -88,7 +89,7 @@ def admitted_positions(signals: DataFrame, max_open, keys=("symbol",), order="ts
         F.col("fill.index").alias("fill_index"), F.col("fill.ts").alias("fill_ts"),
         F.col("fill.open").alias("fill_open"),
         F.col("exit_fill.index").alias("exit_index"), F.col("exit_fill.ts").alias("exit_ts"),
-        F.col("exit_fill.open").alias("exit_open"))
+        F.col("exit_fill.open").alias("exit_open"), *also)
 
 
 def price_trades(positions: DataFrame, point_value=20.0, keys=("symbol",)) -> DataFrame:

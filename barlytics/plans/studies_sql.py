@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) stating what the studies of the rule and the daily valuation return."""
 
-from barlytics.plans.bars_sql import PLAN_CTE, SIGNALS_CTE, TRADE_LEDGER_SQL
+from barlytics.plans.bars_sql import CURRENT_BARS_CTE, PLAN_CTE, SIGNALS_CTE, TRADE_LEDGER_SQL
 
 SIGNAL_FORWARD_RETURNS_SQL = "WITH" + SIGNALS_CTE + """,
 moves AS (
@@ -57,3 +57,37 @@ SELECT symbol, fill_index AS entry_index, exit_index, exit_index - fill_index AS
        CAST(printf('%.2f', (exit_open - fill_open) * 20) AS DECIMAL(18,2)) AS pnl_dollars,
        CAST(printf('%.2f', (least - fill_open) * 20) AS DECIMAL(18,2)) AS worst_pnl,
        CAST(printf('%.2f', (most - fill_open) * 20) AS DECIMAL(18,2)) AS best_pnl FROM seen"""
+
+
+RULE_AGAINST_HOLDING_SQL = "WITH" + SIGNALS_CTE + """,
+daily AS (""" + MARK_TO_MARKET_DAILY_SQL + """),
+closes AS (
+  SELECT symbol, ts, 20 * coalesce(last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING),
+                                   arg_min(close, ts) FILTER (WHERE close IS NOT NULL) OVER (PARTITION BY symbol)) AS hold
+  FROM signals),
+valued AS (
+  SELECT d.symbol, d.ts, year(d.ts) AS year, positions, equity, hold, coalesce(lag(equity) OVER s, 0) AS equity_before,
+         coalesce(lag(hold) OVER s, hold) AS hold_before
+  FROM daily d JOIN closes c ON c.symbol = d.symbol AND c.ts = d.ts WINDOW s AS (PARTITION BY d.symbol ORDER BY d.ts)),
+starts AS (SELECT symbol, year, arg_min(equity_before, ts) AS equity_start, arg_min(hold_before, ts) AS hold_start
+           FROM valued GROUP BY ALL),
+falls AS (
+  SELECT v.*, equity_start, hold_start, equity - greatest(equity_start, max(equity) OVER y) AS equity_fall,
+         hold - greatest(hold_start, max(hold) OVER y) AS hold_fall
+  FROM valued v JOIN starts s ON s.symbol = v.symbol AND s.year = v.year
+  WINDOW y AS (PARTITION BY v.symbol, v.year ORDER BY v.ts ROWS UNBOUNDED PRECEDING))
+SELECT symbol, CAST(year AS INTEGER) AS year, count(*) AS bars, count(*) FILTER (WHERE positions > 0) AS invested_bars,
+       arg_max(equity, ts) - any_value(equity_start) AS rule_pnl, arg_max(hold, ts) - any_value(hold_start) AS hold_pnl,
+       min(equity_fall) AS rule_drawdown, min(hold_fall) AS hold_drawdown
+FROM falls GROUP BY symbol, year"""
+
+CORRELATED_PEERS_SQL = "WITH" + CURRENT_BARS_CTE + """,
+moves AS (SELECT symbol, ts, close / lag(close) OVER s - 1 AS r, lag(close) OVER s AS before
+          FROM bars WINDOW s AS (PARTITION BY symbol ORDER BY ts)),
+days AS (SELECT symbol, CAST(ts AS DATE) AS day, arg_max(r, ts) AS r FROM moves WHERE before > 0 AND isfinite(r) GROUP BY ALL),
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, round(corr(a.r, b.r), 6) AS correlation, count(*) AS common_days
+  FROM days a JOIN days b ON a.day = b.day AND a.symbol <> b.symbol GROUP BY ALL
+  HAVING count(*) >= 250 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS peer_rank,
+       peer, correlation, common_days FROM pairs QUALIFY peer_rank <= 10"""
