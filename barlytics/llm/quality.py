@@ -4,23 +4,36 @@ A Bradley-Terry model gives each document a strength that is linear in its
 text features.  A pair of a preferred and a rejected document should have a
 positive difference in strength, so the weights minimise the logistic loss of
 feature differences.  A quantile of the strengths then sets the cut.
+
+The features are the shape of the text and its vocabulary: how much more often
+its words occur in preferred documents than in rejected ones.  Each half of the
+labelled texts gives the word odds with which the other half is compared, so
+that no text vouches for itself.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from .words import Words, with_column
+from ..session import cut_lineage
+from .words import ALPHANUMERIC, Words, slices, unused_name, with_column
 
 FEATURES = ("few_words", "word_length", "upper", "symbols", "digits", "non_ascii", "bars", "marks_after_words",
             "doubled_marks", "repeated_next", "repeated_words", "ends_of_sentences", "lines", "longest_word", "empty")
 """Shares of a text's characters or words, all near 0 to 1."""
 
+WORD_BITS = 16
+"""Words are hashed to this many bits for their odds, so a model has a fixed size."""
+
+MAX_PER_CLASS = 20_000
+"""Labelled documents of each class that a model learns from."""
+
 _KIND = np.zeros(256, np.uint8)
 _KIND[0x41:0x5B] = 1
 _KIND[list(b"!#$%&*+<=>?@\\^_`{}~")] = 2
@@ -29,7 +42,38 @@ _KIND[0x80:] = 4
 _KIND[0x7C] = 5
 
 
-def text_features(batch: pa.RecordBatch, text: str) -> pa.Array:
+def _buckets(words: Words) -> np.ndarray:
+    return (words.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def word_odds(labelled: DataFrame, text: str = "text") -> np.ndarray:
+    """Log odds of each word bucket: its share of preferred documents against its share of rejected ones.
+
+    ``labelled`` has the text and ``label`` (1 preferred, 0 rejected).  A word
+    counts once a document; a bucket that neither class has gets 0.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = Words(part.column("text"), ALPHANUMERIC, fold=True)
+                found = np.unique(words.owner() << WORD_BITS | _buckets(words))
+                label = part.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+                mine = np.r_[label[found >> WORD_BITS] << WORD_BITS | found & ((1 << WORD_BITS) - 1), (2 << WORD_BITS) + label]
+                bucket, n = np.unique(mine, return_counts=True)
+                yield pa.record_batch({"bucket": bucket, "n": n})
+
+    counts = np.zeros(3 << WORD_BITS)
+    for bucket, n in labelled.select(F.col(text).alias("text"), F.col("label").cast("long")) \
+            .mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    rejected, preferred, total = counts.reshape(3, -1)
+    if not total[:2].all():
+        return np.zeros(1 << WORD_BITS)
+    rare = 1 / total[:2].min()
+    return np.log((preferred / total[1] + rare) / (rejected / total[0] + rare))
+
+
+def text_features(batch: pa.RecordBatch, text: str, odds: np.ndarray | None = None) -> pa.Array:
     """One feature vector per row; null and empty texts get the same one."""
     words = Words(batch.column(text))
     n, data = len(words), words.data[:words.bounds[-1]]
@@ -63,12 +107,21 @@ def text_features(batch: pa.RecordBatch, text: str) -> pa.Array:
         in_chars(data == 0x0A) / per_word, np.log1p(longest) / 10, (count == 0).astype(float)], axis=1)
     # Roots separate a text with a little junk from one with none.
     values = np.concatenate([shares, np.sqrt(shares)], axis=1)
+    if odds is not None:
+        plain = Words(batch.column(text), ALPHANUMERIC, fold=True)
+        total = np.concatenate([[0], np.cumsum(odds[_buckets(plain)])])
+        values = np.c_[values, (total[plain.first[1:]] - total[plain.first[:-1]]) / np.maximum(np.diff(plain.first), 1)]
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def with_features(docs: DataFrame, text: str = "text", out: str = "features") -> DataFrame:
-    """``docs`` with their feature vectors in column ``out``, which is replaced if it exists."""
-    return with_column(docs, out, ArrayType(DoubleType()), text, lambda batch: text_features(batch, text))
+def with_features(docs: DataFrame, text: str = "text", out: str = "features", odds: np.ndarray | None = None) -> DataFrame:
+    """``docs`` with their feature vectors in column ``out``, which is replaced if it exists.
+
+    With ``odds``, the mean log odds of a text's words is the last feature.
+    """
+    known = None if odds is None else docs.sparkSession.sparkContext.broadcast(odds)
+    return with_column(docs, out, ArrayType(DoubleType()), text,
+                       lambda batch: text_features(batch, text, known and known.value))
 
 
 @dataclass(frozen=True)
@@ -78,6 +131,11 @@ class PreferenceModel:
     weights: tuple[float, ...]
     cut: float
     accept: float
+    odds: np.ndarray | None = None
+
+    def with_scores(self, docs: DataFrame, text: str = "text", out: str = "score") -> DataFrame:
+        """``docs`` with their scores in column ``out``, which is replaced if it exists."""
+        return with_features(docs, text, out, self.odds).withColumn(out, self.score(F.col(out)))
 
     def score(self, features: Column) -> Column:
         """Score from 0 to 1; it equals ``accept`` at the cut."""
@@ -85,14 +143,15 @@ class PreferenceModel:
         return 1 / (1 + F.exp(F.lit(self.cut - float(np.log(self.accept / (1 - self.accept)))) - strength))
 
 
-def fit_preferences(features: DataFrame, accept: float = 0.7, max_per_class: int = 20_000, pairs_each: int = 8,
-                    ridge: float = 1e-4, seed: int = 7) -> PreferenceModel:
+def fit_preferences(features: DataFrame, accept: float = 0.7, max_per_class: int = MAX_PER_CLASS, pairs_each: int = 8,
+                    ridge: float = 1e-4, seed: int = 7, totals: dict[int, int] | None = None) -> PreferenceModel:
     """Fit on rows of ``doc_id``, ``features`` and ``label`` (1 preferred, 0 rejected).
 
     At most ``max_per_class`` documents of each label are drawn, by the order
     of a hash of doc_id, and each takes part in at least ``pairs_each`` random
     pairs.  The cut is the quantile of strengths whose level best parts the
-    two labels, each weighted by its share of all labelled rows.  Rows with a
+    two labels, each weighted by its share of all labelled rows (``totals``
+    where ``features`` holds only some of them).  Rows with a
     null label are left out; without rows of both labels every text scores
     ``accept``.
     """
@@ -116,6 +175,7 @@ def fit_preferences(features: DataFrame, accept: float = 0.7, max_per_class: int
         if np.abs(step).max() < 1e-6:
             break
     strengths = np.concatenate([low @ weights, high @ weights])
+    counts = totals or counts
     mass = np.repeat([counts[0] / len(low), counts[1] / len(high)], [len(low), len(high)])
     order = np.argsort(strengths, kind="stable")
     gain = np.cumsum(np.where(order < len(low), mass[order], -mass[order]))
@@ -124,19 +184,35 @@ def fit_preferences(features: DataFrame, accept: float = 0.7, max_per_class: int
     return PreferenceModel(tuple(map(float, weights)), cut, accept)
 
 
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text", accept: float = 0.7,
+          max_per_class: int = MAX_PER_CLASS) -> PreferenceModel:
+    """The model of the documents that ``labels`` (``doc_id`` and ``quality``) marks as good (1) or bad (0).
+
+    It learns from at most ``max_per_class`` documents of each class, drawn by
+    a hash of their id, so only these texts are read for it.
+    """
+    known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label")).distinct() \
+        .join(docs.select("doc_id").distinct(), "doc_id")
+    totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    drawn = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for k in (0, 1)]
+    # At most two times max_per_class ids, whatever the size of the corpus.
+    labelled = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+    # Equal texts fall into the same half.
+    half = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2))
+    odds = [word_odds(labelled.where(half == k)) for k in (0, 1)]
+    features = [with_features(labelled.where(half == k), odds=odds[1 - k]).select("doc_id", "features", "label") for k in (0, 1)]
+    model = fit_preferences(cut_lineage(features[0].unionByName(features[1])), accept, max_per_class, totals=totals)
+    return replace(model, odds=(odds[0] + odds[1]) / 2)
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", accept: float = 0.7) -> DataFrame:
     """The documents that score at least ``accept``, with their own columns, after learning from ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality``.  Null and empty texts are scored
-    like any other.
+    like any other.  Without documents of both qualities all are kept.
     """
-    model = fit_preferences(labelled_features(docs, labels, text), accept)
+    model = learn(docs, labels, text, accept)
     if not model.weights:
         return docs
-    return with_features(docs, text, "_features").where(model.score(F.col("_features")) >= accept).drop("_features")
-
-
-def labelled_features(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id``, ``features`` and ``label`` of the documents that have a quality label."""
-    known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label")).distinct()
-    return with_features(docs.select("doc_id", text), text).drop(text).join(known, "doc_id")
+    score = unused_name(docs, "score")
+    return model.with_scores(docs, text, score).where(F.col(score) >= accept).drop(score)

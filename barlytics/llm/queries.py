@@ -11,7 +11,7 @@ import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..session import cut_lineage, new_work_dir
+from ..session import new_work_dir
 from ..sources.tables import read_table
 from . import decontaminate, fingerprints, language_model, licenses, mixing, near_copies, near_vectors, prefix_trie, quality, resampling, secret_scan, substrings, warc
 
@@ -40,12 +40,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    features = cut_lineage(quality.with_features(docs).select("doc_id", held_out.alias("held_out"), "features"))
-    labels = read_table(spark, data_dir, "labels").where("quality IS NOT NULL") \
-        .select("doc_id", F.col("quality").alias("label")).distinct()
-    model = quality.fit_preferences(features.where("NOT held_out").join(labels, "doc_id"))
-    scored = features.select("doc_id", "held_out", model.score(F.col("features")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= model.accept).cast("int"))
+    model = quality.learn(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return model.with_scores(docs).select("doc_id", held_out.alias("held_out"), "score",
+                                          (F.col("score") >= model.accept).cast("int").alias("predicted"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

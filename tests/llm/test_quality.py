@@ -37,3 +37,31 @@ def test_filter_keeps_columns_and_learns_from_labels(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, _, y in rows if y}
     assert q.keep_good(docs, labels.limit(0)).count() == len(rows)
     assert q.keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_classes_that_differ_only_in_vocabulary_are_told_apart(spark):
+    rng = random.Random(4)
+    shared = [f"w{k}" for k in range(300)]
+    own = [[f"{'xy'[y]}{k}" for k in range(200)] for y in (0, 1)]
+    text = lambda y: " ".join(rng.choice(own[y] if rng.random() < 0.15 else shared) for _ in range(rng.randint(30, 90)))
+    rows = [(k, text(k % 2)) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = q.learn(docs.where("doc_id < 600"), docs.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    scores = [(r.score, r.doc_id % 2) for r in model.with_scores(docs.where("doc_id >= 600")).collect()]
+    good, bad = ([s for s, y in scores if y == k] for k in (1, 0))
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad) >= 0.9
+
+
+def test_word_odds_count_documents_and_leave_unknown_words_at_zero(spark):
+    rows = [("a a a b", 1), ("a c", 1), ("c", 0), (None, 0), ("B", 0), ("", 0)]
+    odds = q.word_odds(spark.createDataFrame(rows, "text string, label int"))
+    words = q.Words(q.pa.array(["a b c zz"]), q.ALPHANUMERIC)
+    expected = [q.np.log(1.5 / 0.5), q.np.log(1.0 / 0.75), q.np.log(1.0 / 0.75), 0]
+    assert q.np.allclose(odds[q._buckets(words)], expected)
+
+
+def test_columns_named_like_the_score_are_kept(spark):
+    rows = texts(60, 3)
+    docs = spark.createDataFrame([(k, t, "mine", 5) for k, t, _ in rows], "doc_id long, text string, score string, _Score int")
+    kept = q.keep_good(docs, spark.createDataFrame([(k, y) for k, _, y in rows], "doc_id long, quality int"))
+    assert kept.columns == docs.columns and {(r.score, r._Score) for r in kept.collect()} == {("mine", 5)}
