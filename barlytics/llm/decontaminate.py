@@ -14,15 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from .words import ALPHANUMERIC, Words, with_column
+from ..session import cut_lineage
+from .words import ALPHANUMERIC, Words, unused_name, with_column
 
 WINDOW = 13
 """Consecutive words that make a match; a shorter item matches as a whole."""
 
 PART_BYTES = 64 << 20
-"""Benchmark text that one broadcast hash set may hold; a larger benchmark is scanned in several passes."""
-
-_TABLE_BITS = 22
+"""Benchmark text in one broadcast hash set, which takes some six times as much; a larger benchmark takes several passes."""
 
 HITS = StructType([
     StructField("n_words", LongType()),
@@ -32,39 +31,62 @@ HITS = StructType([
 
 
 class WindowSet:
-    """Word windows of benchmark items by length, with the items that hold each."""
+    """Word windows of benchmark items, as sorted hashes that point into the items' texts.
+
+    It takes a few times the memory of the texts.  ``by_length`` holds for each
+    window length the hashes, the first word of each window, and a table of
+    hash endings that turns most other windows away.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
-        self.items: dict[int, dict[int, dict[bytes, list[str]]]] = defaultdict(lambda: defaultdict(dict))
-        for item, text in items:
-            words = Words(pa.array([text], pa.string()), ALPHANUMERIC, fold=True)
-            length = min(window, len(words.hash))
-            if length:
-                for h, at in zip(*(x.tolist() for x in words.windows(length))):
-                    owners = self.items[length][h].setdefault(words.joined(at, at + length), [])
-                    if item not in owners:
-                        owners.append(item)
-        self.items = {k: dict(v) for k, v in self.items.items()}
-        self.tables = {}
-        for length, by_hash in self.items.items():
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[np.fromiter(by_hash, np.uint64, len(by_hash)) & np.uint64((1 << _TABLE_BITS) - 1)] = True
-            self.tables[length] = table
+        self.names = [item for item, _ in items]
+        words = Words(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC, fold=True)
+        lengths = np.minimum(np.diff(words.first), window)
+        per_word = np.repeat(lengths, np.diff(words.first))
+        self.by_length = {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            hashes, at = words.windows(length)
+            mine = np.flatnonzero(per_word[at] == length)
+            order = mine[np.argsort(hashes[mine], kind="stable")]
+            bits = max(16, (4 * len(order)).bit_length())
+            endings = np.zeros(1 << bits, bool)
+            endings[hashes[order] & np.uint64((1 << bits) - 1)] = True
+            self.by_length[length] = hashes[order], at[order].astype(np.uint32), endings
+        # Word hashes are not needed any more, and positions of a part fit 32 bits.
+        self.data, self.first = words.data, words.first
+        self.start, self.end = words.start.astype(np.uint32), words.end.astype(np.uint32)
+
+    def nbytes(self) -> int:
+        """Memory of all arrays."""
+        return sum(a.nbytes for a in (self.data, self.first, self.start, self.end, *(a for t in self.by_length.values() for a in t)))
+
+    def _items(self, passage: bytes, length: int, begin: int, end: int) -> frozenset[str]:
+        """Items whose windows ``begin`` to ``end`` (exclusive) of this length read like the passage."""
+        at = self.by_length[length][1][begin:end].astype(np.int64)
+        same = [k for k in at.tolist() if b" ".join(
+            self.data[a:b].tobytes() for a, b in zip(self.start[k:k + length].tolist(), self.end[k:k + length].tolist())) == passage]
+        return frozenset(self.names[d] for d in np.searchsorted(self.first, same, "right") - 1)
 
     def find(self, batch: pa.RecordBatch, text: str) -> pa.Array:
         """Word count, hit spans (word numbers, end exclusive) and items of each document."""
         words = Words(batch.column(text), ALPHANUMERIC, fold=True)
-        spans, items = defaultdict(list), defaultdict(set)
-        for length, table in self.tables.items():
+        spans, items, seen = defaultdict(list), defaultdict(set), {}
+        for length, (known, _, endings) in self.by_length.items():
             hashes, at = words.windows(length)
-            near = np.flatnonzero(table[hashes & np.uint64((1 << _TABLE_BITS) - 1)])
+            near = np.flatnonzero(endings[hashes & np.uint64(len(endings) - 1)])
+            begin = np.searchsorted(known, hashes[near])
+            hit = known[np.minimum(begin, len(known) - 1)] == hashes[near]
+            near, begin = near[hit], begin[hit]
+            end = np.searchsorted(known, hashes[near], "right")
             docs = np.searchsorted(words.first, at[near], "right") - 1
-            by_hash = self.items[length]
-            for h, first, doc in zip(hashes[near].tolist(), at[near].tolist(), docs.tolist()):
-                if h in by_hash and (found := by_hash[h].get(words.joined(first, first + length))):
-                    begin = first - int(words.first[doc])
-                    spans[doc].append((begin, begin + length))
-                    items[doc].update(found)
+            for first, doc, low, high in zip(at[near].tolist(), docs.tolist(), begin.tolist(), end.tolist()):
+                passage = words.joined(first, first + length)
+                if (length, passage) not in seen:
+                    seen[length, passage] = self._items(passage, length, low, high)
+                if found := seen[length, passage]:
+                    place = first - int(words.first[doc])
+                    spans[doc].append((place, place + length))
+                    items[doc] |= found
         return pa.array([{"n_words": n, "spans": merged(spans[d]) if d in spans else [],
                           "items": sorted(items[d]) if d in items else []}
                          for d, n in enumerate(np.diff(words.first).tolist())],
@@ -93,20 +115,24 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     end exclusive.  Null and empty texts have no words; a null or wordless
     item matches nothing; repeated items count once.  The benchmark's size is
     summed first: beyond ``part_bytes`` it is split by item into sets of at
-    most about that size, and documents pass through one after the other.
+    most about that size.  Documents pass through one after the other, and are
+    written to the shared folder in between, so only one set is held at a time.
     A column called ``out`` is replaced.
     """
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")) \
         .where("text IS NOT NULL")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
-    found = docs
+    found = docs.drop(out)
     names = []
     for part in range(parts):
         mine = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else rows
         known = docs.sparkSession.sparkContext.broadcast(WindowSet([tuple(r) for r in mine.distinct().collect()], window))
-        names.append(out if parts == 1 else f"_{out}_{part}")
+        names.append(out if parts == 1 else unused_name(found, f"{out}_{part}"))
         found = with_column(found, names[-1], HITS, text, lambda batch, known=known: known.value.find(batch, text))
+        if part < parts - 1:
+            found = cut_lineage(found)
+            known.unpersist()
     if parts > 1:
         found = found.withColumn(out, F.struct(
             F.col(names[0])["n_words"].alias("n_words"),
@@ -136,18 +162,20 @@ def is_contaminated(hits: Column, share: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that are not contaminated, unchanged and with their own columns."""
-    found = find_benchmark_words(docs, benchmark, text, out="_benchmark_hits")
-    return found.where(~is_contaminated(F.col("_benchmark_hits"))).drop("_benchmark_hits")
+    hits = unused_name(docs, "hits")
+    found = find_benchmark_words(docs, benchmark, text, out=hits)
+    return found.where(~is_contaminated(F.col(hits))).drop(hits)
 
 
 def cut_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """All documents, without the stretches of text from the first to the last word of each hit span."""
-    found = find_benchmark_words(docs, benchmark, text, out="_benchmark_hits")
+    found_in = unused_name(docs, "hits")
+    found = find_benchmark_words(docs, benchmark, text, out=found_in)
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
         words = Words(batch.column(text), ALPHANUMERIC)
         out = []
-        for d, (whole, hits) in enumerate(zip(batch.column(text).to_pylist(), batch.column("_benchmark_hits").to_pylist())):
+        for d, (whole, hits) in enumerate(zip(batch.column(text).to_pylist(), batch.column(found_in).to_pylist())):
             if whole is not None and hits["spans"]:
                 at, kept = int(words.bounds[d]), []
                 for begin, end in hits["spans"]:
@@ -157,5 +185,6 @@ def cut_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "text
             out.append(whole)
         return pa.array(out, pa.string())
 
-    cleaned = with_column(found, "_cut_text", StringType(), text, cut)
-    return cleaned.select(*(F.col("_cut_text").alias(text) if c == text else F.col(c) for c in docs.columns))
+    cut_text = unused_name(found, "cut_text")
+    cleaned = with_column(found, cut_text, StringType(), text, cut)
+    return cleaned.select(*(F.col(cut_text).alias(text) if c == text else F.col(c) for c in docs.columns))

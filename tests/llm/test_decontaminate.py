@@ -62,3 +62,16 @@ def test_empty_tables(spark):
     assert d.find_benchmark_words(docs, bench).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert d.find_benchmark_words(one, bench).first().hits.n_words == 2
+
+
+def test_the_set_takes_a_few_times_its_text():
+    rng = random.Random(1)
+    items = [(str(k), " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9))) for _ in range(400))) for k in range(500)]
+    assert d.WindowSet(items).nbytes() < 8 * sum(len(text) for _, text in items)
+
+
+def test_columns_named_like_the_hits_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b", "mine", 3), (2, "c", "mine", 3)], "doc_id long, text string, hits string, cut_text int")
+    bench = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    assert d.drop_contaminated(docs, bench).collect() == [(2, "c", "mine", 3)]
+    assert sorted(d.cut_benchmark_words(docs, bench).collect()) == [(1, "", "mine", 3), (2, "c", "mine", 3)]
