@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ..session import cut_lineage
-from .words import ALPHANUMERIC, Words, unused_name, with_column
+from .names import unused_name
+from .words import ALPHANUMERIC, Words, with_column
 
 WINDOW = 13
 """Consecutive words that make a match; a shorter item matches as a whole."""

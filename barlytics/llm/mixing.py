@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import cut_lineage
+from .names import unused_name
 
 FLATTEN = 0.85
 """Power that present shares are raised to when no targets are given; below 1 it lifts rare groups."""
@@ -123,15 +124,17 @@ def with_chances(docs: DataFrame, key: str = "doc_id", text: str = "text", sourc
         .agg(F.sum("m.tokens").alias("tokens"))
     fitted = rake(cells, list(dimensions), targets).withColumn("ratio", F.col("fitted") / F.col("tokens"))
     whole = least_ratio(fitted)
-    chances = fitted.select(F.struct(*dimensions).alias("_cell"), F.least(F.col("ratio") / whole, F.lit(1.0)).alias("_chance"))
-    rows = docs.drop(out).withColumn("_mix", about)
-    cell = F.struct(*(F.col(f"_mix.{d}").alias(d) for d in dimensions))
-    chance = F.coalesce("_chance", F.lit(0.0))
-    return rows.join(chances, cell.eqNullSafe(F.col("_cell")), "left").withColumn(out, F.struct(
-        F.col("_mix.topic").alias("topic"), F.col("_mix.tokens").alias("tokens"), chance.alias("chance"),
-        ((F.col("_mix.tokens") > 0) & (F.col("_mix.at") < chance)).alias("drawn"))).drop("_mix", "_cell", "_chance")
+    mine, their, likely = (unused_name(docs, f"{out}_{n}") for n in ("mine", "cell", "chance"))
+    chances = fitted.select(F.struct(*dimensions).alias(their), F.least(F.col("ratio") / whole, F.lit(1.0)).alias(likely))
+    rows = docs.drop(out).withColumn(mine, about)
+    cell = F.struct(*(F.col(f"{mine}.{d}").alias(d) for d in dimensions))
+    chance = F.coalesce(likely, F.lit(0.0))
+    return rows.join(chances, cell.eqNullSafe(F.col(their)), "left").withColumn(out, F.struct(
+        F.col(f"{mine}.topic").alias("topic"), F.col(f"{mine}.tokens").alias("tokens"), chance.alias("chance"),
+        ((F.col(f"{mine}.tokens") > 0) & (F.col(f"{mine}.at") < chance)).alias("drawn"))).drop(mine, their, likely)
 
 
 def draw(docs: DataFrame, **options) -> DataFrame:
     """The drawn documents with their own columns; ``options`` as in :func:`with_chances`."""
-    return with_chances(docs, out="_drawn_mix", **options).where("_drawn_mix.drawn").drop("_drawn_mix")
+    mix = unused_name(docs, "mix")
+    return with_chances(docs, out=mix, **options).where(f"{mix}.drawn").drop(mix)

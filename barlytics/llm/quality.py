@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ..session import cut_lineage
-from .words import ALPHANUMERIC, Words, slices, unused_name, with_column
+from .names import unused_name
+from .words import ALPHANUMERIC, Words, slices, with_column
 
 FEATURES = ("few_words", "word_length", "upper", "symbols", "digits", "non_ascii", "bars", "marks_after_words",
             "doubled_marks", "repeated_next", "repeated_words", "ends_of_sentences", "lines", "longest_word", "empty")

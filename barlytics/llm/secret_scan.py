@@ -15,6 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .names import unused_name
+
 SHAPES = {
     "assign": r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""",
     "access": r"(AKIA[A-Z0-9]{14,})",
@@ -179,16 +181,18 @@ def with_secrets(docs: DataFrame, text: str = "text", out: str = "secrets") -> D
               for rank, (kind, pattern) in enumerate(SHAPES.items())]
     limit = F.create_map(*(F.lit(x) for pair in (levels or {-1: 0}).items() for x in pair))
     random = F.transform(F.filter(tokens_of(body), lambda t: t["level"] < limit[t["band"]]), lambda t: t["span"])
-    found = docs.withColumns({"_shapes": F.concat(*shapes), "_random": random})
-    added = F.filter("_random", lambda r: ~F.exists("_shapes", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return found.withColumn(out, F.array_sort(F.concat("_shapes", added), lambda a, b: F.when(
+    shaped, loose = unused_name(docs, f"{out}_shaped"), unused_name(docs, f"{out}_loose")
+    found = docs.withColumns({shaped: F.concat(*shapes), loose: random})
+    added = F.filter(loose, lambda r: ~F.exists(shaped, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    return found.withColumn(out, F.array_sort(F.concat(shaped, added), lambda a, b: F.when(
         (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["rank"] < b["rank"])), -1)
-        .when((a["start"] == b["start"]) & (a["rank"] == b["rank"]), 0).otherwise(1))).drop("_shapes", "_random")
+        .when((a["start"] == b["start"]) & (a["rank"] == b["rank"]), 0).otherwise(1))).drop(shaped, loose)
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows and columns with every secret's stretch of text replaced by ``mark``."""
-    found = with_secrets(docs, text, "_secrets")
+    secrets = unused_name(docs, "secrets")
+    found = with_secrets(docs, text, secrets)
     body = F.col(text)
 
     def cut(done: Column, span: Column) -> Column:
@@ -197,6 +201,6 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataF
             done["text"], F.substring(body, done["at"] + 1, span["start"] - done["at"]), F.lit(mark)))
             .otherwise(done["text"]).alias("text"))
 
-    clean = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    clean = F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda done: F.concat(done["text"], F.substring(body, done["at"] + 1, F.char_length(body))))
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, clean).otherwise(body)).select(*docs.columns)
+    return found.withColumn(text, F.when(F.size(secrets) > 0, clean).otherwise(body)).select(*docs.columns)

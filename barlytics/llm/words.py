@@ -140,14 +140,6 @@ def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterato
         yield batch.slice(at)
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name`` with as many underscores before it as it takes to clash with no column of ``df``."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_column(df: DataFrame, name: str, kind: DataType, text: str,
                 compute: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     """``df`` with a column that ``compute`` makes from slices of Arrow rows.
