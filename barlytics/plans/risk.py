@@ -170,7 +170,9 @@ def sweep_luck_test(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_element_at("_by_month", m), F.lit(0.0))).alias("_months"))
     add = lambda values: F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
     runs = runs.withColumns({"months": F.size("_months").cast("long"), "total_pnl": add(F.col("_months"))})
-    spread = F.sqrt(add(F.transform("_months", lambda v: F.pow(v - F.col("total_pnl") / F.col("months"), 2))) / F.col("months"))
+    # The mean is bound once; inside the lambda over months its sum would be taken again for every month.
+    spread = F.transform(F.array(F.col("total_pnl") / F.col("months")), lambda mean: F.sqrt(
+        add(F.transform("_months", lambda v: F.pow(v - mean, F.lit(2)))) / F.col("months")))[0]
     runs = runs.withColumn("_spread", F.when(F.array_min("_months") < F.array_max("_months"), spread))
     parts = runs.where("_spread > 0").withColumn("_part", F.explode(F.sequence(F.lit(1), F.lit(MONTH_DRAW_PARTS))))
     best = parts.repartition("run_id", "_part").select(
