@@ -39,10 +39,19 @@ def merge_epochs(spark: SparkSession, root: str, scope_cols) -> None:
     merge_due(spark, f"{root}/scope", merge)
 
 
+def only_matching(rows: DataFrame, wanted: DataFrame, cols) -> DataFrame:
+    """Rows whose ``cols`` occur in ``wanted``, a list that grows with the data.
+
+    Both sides are shuffled and sorted: a broadcast would send the list
+    through the driver again in every micro-batch.
+    """
+    return rows.join(wanted.hint("merge"), list(cols), "left_semi")
+
+
 def _current(spark: SparkSession, root: str, scope_cols, epochs: list[Epoch]) -> DataFrame:
     latest = read_epochs(spark, f"{root}/scope", epochs).groupBy(*scope_cols).agg(F.max(last_batch()).alias("_batch"))
     data = read_epochs(spark, f"{root}/data", epochs).withColumn("_batch", last_batch())
-    return data.join(latest, [*scope_cols, "_batch"], "left_semi").drop("epoch", "_batch")
+    return only_matching(data, latest, [*scope_cols, "_batch"]).drop("epoch", "_batch")
 
 
 def read_current(spark: SparkSession, root: str, scope_cols, before_epoch: int | None = None) -> DataFrame | None:

@@ -109,3 +109,13 @@ def test_watermarked_minute_bars_apply_corrections_and_emit_closed_minutes_once(
     assert bars["14:01"].prints == 1 and bars["14:01"].close == 12.0
     # 14:45 is past the final watermark, so it is not emitted yet.
     assert "14:45" not in bars
+
+
+def test_current_tables_are_read_without_a_broadcast(spark, tmp_path):
+    from barlytics.streaming.snapshots import read_current, write_epoch
+    root, rows = str(tmp_path / "table"), spark.createDataFrame([("A", 1), ("B", 2)], "symbol string, n long")
+    write_epoch(rows, rows.select("symbol"), root, 0)
+    write_epoch(rows.where("n = 2"), rows.select("symbol"), root, 1)
+    current = read_current(spark, root, ("symbol",))
+    assert [tuple(r) for r in current.collect()] == [("B", 2)]
+    assert "BroadcastExchange" not in current._jdf.queryExecution().executedPlan().toString()
