@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.operators.bars import prints_to_bars
 from barlytics.streaming.feeds import file_stream, start_batches
-from barlytics.streaming.snapshots import merge_epochs, read_current, write_epoch
+from barlytics.streaming.snapshots import merge_epochs, only_matching, read_current, write_epoch
 
 SCOPE = ("symbol", "day")
 PRINT_COLUMNS = ("trade_id", "symbol", "ts", "price", "size", "venue", "trade_condition", "received_at")
@@ -50,15 +50,14 @@ def apply_print_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     if state is not None:
         bounds = incoming.agg(F.min("trade_id"), F.max("trade_id")).first()
         ids = incoming.select("trade_id").distinct()
-        earlier = (state.where(F.col("trade_id").between(bounds[0], bounds[1]))
-                   .join(ids, "trade_id", "left_semi"))
+        earlier = only_matching(state.where(F.col("trade_id").between(bounds[0], bounds[1])), ids, ["trade_id"])
         scopes = scopes.unionByName(earlier.select(*SCOPE))
     scopes = scopes.distinct().persist()
     rows = incoming
     if state is not None:
         # The days are few; naming them lets the scan skip the rest of the state, which lies sorted by day.
         days = [r.day for r in scopes.select("day").distinct().collect()]
-        rows = state.where(F.col("day").isin(days)).join(scopes, list(SCOPE), "left_semi").unionByName(incoming)
+        rows = only_matching(state.where(F.col("day").isin(days)), scopes, SCOPE).unionByName(incoming)
     write_epoch(_latest_versions(rows).sortWithinPartitions(*SCOPE[::-1]), scopes, state_root, batch_id)
     # The epoch just written holds every current print of the touched scopes.
     rebuilt = spark.read.parquet(f"{state_root}/data/epoch={batch_id}")

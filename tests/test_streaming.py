@@ -110,6 +110,16 @@ def test_watermarked_minute_bars_apply_corrections_and_emit_closed_minutes_once(
     # 14:45 is past the final watermark, so it is not emitted yet.
     assert "14:45" not in bars
 
+PRINT = ("trade_id long, symbol string, ts timestamp, price double, size long, venue string, "
+         "trade_condition string, received_at timestamp")
+
+
+def _made_up_prints(spark, minutes):
+    """One made-up print a minute."""
+    import datetime as dt
+    at = lambda m: dt.datetime(2024, 3, 1, 14) + dt.timedelta(minutes=m)
+    return spark.createDataFrame([(m, "A", at(m), 10.0 + m, 1, "V", None, at(m)) for m in minutes], PRINT)
+
 
 def test_current_tables_are_read_without_a_broadcast(spark, tmp_path):
     from barlytics.streaming.snapshots import read_current, write_epoch
@@ -119,3 +129,16 @@ def test_current_tables_are_read_without_a_broadcast(spark, tmp_path):
     current = read_current(spark, root, ("symbol",))
     assert [tuple(r) for r in current.collect()] == [("B", 2)]
     assert "BroadcastExchange" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_print_batches_match_earlier_prints_without_a_broadcast(spark, tmp_path, monkeypatch):
+    from barlytics.streaming import prints
+    root, written = str(tmp_path / "feed"), []
+    write = prints.write_epoch
+    monkeypatch.setattr(prints, "write_epoch", lambda data, *rest: (written.append(data), write(data, *rest)))
+    prints.apply_print_batch(spark, root, _made_up_prints(spark, range(3)), 0)
+    prints.apply_print_batch(spark, root, _made_up_prints(spark, range(2, 5)), 1)
+    assert prints.current_print_table(spark, root).count() == 5
+    for data in written:
+        data.collect()
+        assert "BroadcastExchange" not in data._jdf.queryExecution().executedPlan().toString()
