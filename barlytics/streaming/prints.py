@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics.operators.bars import prints_to_bars
+from barlytics.sources.epochs import path_exists
 from barlytics.streaming.feeds import file_stream, start_batches
 from barlytics.streaming.snapshots import merge_epochs, only_matching, read_current, write_epoch
 
@@ -87,32 +88,67 @@ def current_minute_bars(spark: SparkSession, root: str) -> DataFrame | None:
     return None if bars is None else bars.select(*BAR_COLUMNS)
 
 
+def _latest_in_minute(prints: DataFrame) -> DataFrame:
+    """The latest state of every print within its minute; redelivered copies collapse before the shuffle."""
+    values = [c for c in PRINT_COLUMNS if c not in ("symbol", "trade_id")]
+    return (prints.groupBy("symbol", "minute", "trade_id").agg(F.max_by(F.struct(*values), "received_at").alias("_p"))
+            .select("symbol", "minute", "trade_id", "_p.*"))
+
+
+def apply_late_tolerant_batch(spark: SparkSession, output_dir: str, batch: DataFrame, batch_id: int,
+                              lateness: str = "10 minutes") -> None:
+    """Emit the minutes that the watermark passes with this micro-batch, and keep the prints of later ones.
+
+    The prints of open minutes wait in ``<output_dir>/_open/batch=N``, each
+    with the watermarks of its batch and the one before (``closed`` and
+    ``closed_before``, in microseconds).  A replay
+    reads the folder of the batch before it and overwrites its own.
+    """
+    waiting, earlier = f"{output_dir}/_open/batch={batch_id}", f"{output_dir}/_open/batch={batch_id - 1}"
+    minute_end = F.unix_micros("minute") + 60_000_000
+    prints = batch.select(*PRINT_COLUMNS).where(F.col("ts").isNotNull()).withColumn("minute", F.date_trunc("minute", "ts"))
+    closed = prints.agg(F.unix_micros(F.max("ts") - F.expr(f"INTERVAL {lateness}"))).first()[0]
+    if path_exists(spark, earlier):
+        kept = spark.read.parquet(earlier)
+        passed, passed_before = kept.agg(F.max("closed"), F.max("closed_before")).first()
+        closed = max(passed, passed if closed is None else closed)
+        # A late print still makes a bar if the last micro-batch closed its minute without one.
+        emitted = spark.read.parquet(f"{output_dir}/batch={batch_id - 1}").select(F.col("symbol").alias("_s"), F.col("minute").alias("_m"))
+        late = (prints.where((minute_end <= passed) & (minute_end > passed_before))
+                .join(emitted, F.col("symbol").eqNullSafe(F.col("_s")) & (F.col("minute") == F.col("_m")), "left_anti"))
+        prints = prints.where(minute_end > passed).unionByName(late).unionByName(kept.drop("closed", "closed_before"))
+    elif closed is None:
+        return
+    else:
+        passed = 0
+    latest = _latest_in_minute(prints)
+    bars = prints_to_bars(_live(latest.where(minute_end <= closed)), F.col("minute"), "minute")
+    bars.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+    # Few minutes are open, so their prints are picked before they are grouped.
+    _latest_in_minute(prints.where(minute_end > closed)).withColumns(
+        {"closed": F.lit(closed).cast("long"), "closed_before": F.lit(passed).cast("long")}).write.mode("overwrite").parquet(waiting)
+
+
 def start_late_tolerant_bars(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                              schema, lateness: str = "10 minutes", max_files_per_trigger: int | None = None,
                              available_now: bool = True):
     """Final one-minute bars that stop waiting for late prints after a watermark.
 
-    The watermark trails the latest print time by ``lateness``.  Within it,
-    redelivered prints count once, a correction replaces its print and a
-    cancel removes it (the latest ``received_at`` of a trade within its
-    minute wins); a minute is emitted once, in append mode, when the
-    watermark passes its end.  Prints within the watermark are always
-    counted; prints older than it may be dropped, as Spark guarantees only
-    the first of these.
+    The watermark trails the latest print time by ``lateness`` and moves at
+    the end of each micro-batch.  Within it, redelivered prints count once, a
+    correction replaces its print and a cancel removes it (the latest
+    ``received_at`` of a trade within its minute wins); a minute is emitted
+    once, when the watermark passes its end.  Later prints of emitted minutes
+    are dropped.  Only the prints of open minutes are kept between micro-batches,
+    so what is kept does not grow with a micro-batch's size.
     """
-    prints = file_stream(spark, landing_dir, schema, max_files_per_trigger).withWatermark("ts", lateness)
-    per_trade = (prints.groupBy("symbol", F.window("ts", "1 minute").alias("w"), "trade_id")
-                 .agg(F.max_by(F.struct("ts", "price", "size", "trade_condition"), "received_at").alias("p")))
-    live = per_trade.where(F.col("p.trade_condition").isNull() | (F.col("p.trade_condition") != "X"))
-    order_key = F.struct(F.col("p.ts"), F.col("trade_id"))
-    bars = (live.groupBy("symbol", F.window(F.window_time("w"), "1 minute").alias("bar"))
-            .agg(F.min_by("p.price", order_key).alias("open"), F.max("p.price").alias("high"),
-                 F.min("p.price").alias("low"), F.max_by("p.price", order_key).alias("close"),
-                 F.coalesce(F.sum("p.size"), F.lit(0)).cast("long").alias("volume"),
-                 F.count(F.lit(1)).alias("prints"))
-            .select("symbol", F.col("bar.start").alias("minute"), "open", "high", "low", "close", "volume",
-                    "prints"))
-    writer = (bars.writeStream.queryName("late_tolerant_bars").outputMode("append").format("parquet")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_late_tolerant_batch(spark, output_dir, batch, batch_id, lateness)
+
+    stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
+    return start_batches(stream, handle, checkpoint_dir, "late_tolerant_bars", available_now)
+
+
+def final_minute_bars(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The minutes emitted so far by the late-tolerant bars."""
+    return spark.read.parquet(output_dir).select(*BAR_COLUMNS)

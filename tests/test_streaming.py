@@ -110,6 +110,7 @@ def test_watermarked_minute_bars_apply_corrections_and_emit_closed_minutes_once(
     # 14:45 is past the final watermark, so it is not emitted yet.
     assert "14:45" not in bars
 
+
 PRINT = ("trade_id long, symbol string, ts timestamp, price double, size long, venue string, "
          "trade_condition string, received_at timestamp")
 
@@ -142,3 +143,24 @@ def test_print_batches_match_earlier_prints_without_a_broadcast(spark, tmp_path,
     for data in written:
         data.collect()
         assert "BroadcastExchange" not in data._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_tolerant_bars_keep_only_prints_of_open_minutes(spark, tmp_path):
+    from barlytics.streaming.prints import apply_late_tolerant_batch, final_minute_bars
+    out = str(tmp_path / "bars")
+    batches = [range(100), [], range(95, 200)]
+    # The last batch is replayed after a stop.
+    for number, minutes in [*enumerate(batches), (2, batches[2])]:
+        apply_late_tolerant_batch(spark, out, _made_up_prints(spark, minutes), number)
+        assert spark.read.parquet(f"{out}/_open/batch={number}").count() == 11
+    bars = final_minute_bars(spark, out).collect()
+    assert sorted(b.open for b in bars) == [10.0 + m for m in range(189)] and {b.prints for b in bars} == {1}
+
+
+def test_late_prints_make_a_bar_only_if_their_minute_has_none(spark, tmp_path):
+    from barlytics.streaming.prints import apply_late_tolerant_batch, final_minute_bars
+    out = str(tmp_path / "bars")
+    apply_late_tolerant_batch(spark, out, _made_up_prints(spark, [m for m in range(60) if m != 20]), 0)
+    apply_late_tolerant_batch(spark, out, _made_up_prints(spark, [20, 21, 100]), 1)
+    bars = final_minute_bars(spark, out).collect()
+    assert sorted(b.open for b in bars) == [10.0 + m for m in range(60)] and {b.prints for b in bars} == {1}
