@@ -33,8 +33,8 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
-    """The latest-ingested row of every ``(symbol, ts)``, prices NaN-free.
+def current_bars(raw: DataFrame, cluster_by_symbol: bool = True, columns=None) -> DataFrame:
+    """The latest-ingested row of every ``(symbol, ts)``, prices NaN-free, with all columns or those in ``columns``.
 
     The version pick is an aggregate on ``(symbol, ts)`` with a map-side
     partial step, so repeated copies of a bar collapse before any shuffle
@@ -43,7 +43,7 @@ def current_bars(raw: DataFrame, cluster_by_symbol: bool = True) -> DataFrame:
     by symbol for the per-series windows; a daily series is bounded by the
     calendar (about 250 bars a year), whatever the table's size.
     """
-    values = [c for c in raw.columns if c not in ("symbol", "ts")]
+    values = [c for c in columns or raw.columns if c not in ("symbol", "ts")]
     picked = (raw.groupBy("symbol", "ts")
               .agg(F.max_by(F.struct(*values), F.struct("ingested_at", "batch_id")).alias("_v"))
               .select("symbol", "ts", *[F.col(f"_v.{c}").alias(c) for c in values]))
@@ -160,13 +160,28 @@ def _stored_rows(spark, table_path: str, epochs: list[Epoch], schema) -> DataFra
     return read_epochs(spark, table_path, epochs, stored)
 
 
-def read_history_table(spark, table_path: str, schema, symbols: DataFrame | None = None) -> DataFrame:
-    """Current bars of a history table, of all symbols or those in ``symbols``.
+def symbols_of_batch(spark, table_path: str, schema, epoch: int) -> DataFrame:
+    """Symbols of the batch stored as ``epoch``, each with the time of its earliest bar there as ``changed_from``."""
+    rows = _stored_rows(spark, table_path, [Epoch("", epoch, epoch)], schema)
+    return rows.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min("ts").alias("changed_from"))
 
-    Only the buckets of the wanted symbols are read.
+
+def read_history_table(spark, table_path: str, schema, symbols: DataFrame | None = None, columns=None) -> DataFrame:
+    """Current bars of a history table, of all symbols or those in ``symbols``, with all columns or some.
+
+    ``symbols`` has one row per symbol.  Its other columns can be asked for in
+    ``columns``, and with a ``from_ts`` only the bars at or after it are read.
+    Only the buckets of the wanted symbols are read.  Whole series are matched
+    by a shuffle on symbol, which the version pick and the series windows
+    after it use again.  With ``from_ts`` few rows are left, so the short list
+    of symbols goes to the rows instead and only those few are shuffled.
     """
-    rows = _stored_rows(spark, table_path, live_epochs(spark, table_path), schema)
+    rows = _stored_rows(spark, table_path, live_epochs(spark, table_path), schema).drop("epoch")
     if symbols is not None:
         buckets = [r[0] for r in symbols.select(_bucket()).distinct().collect()]
-        rows = rows.where(F.col("bucket").isin(buckets)).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    return current_bars(rows.select(*schema.fieldNames()))
+        by_time = "from_ts" in symbols.columns
+        wanted = symbols.hint("broadcast" if by_time else "shuffle_hash")
+        rows = rows.where(F.col("bucket").isin(buckets)).join(wanted, "symbol")
+        if by_time:
+            rows = rows.where(F.col("from_ts").isNull() | (F.col("ts") >= F.col("from_ts")))
+    return current_bars(rows.drop("bucket"), columns=columns)

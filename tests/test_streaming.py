@@ -164,3 +164,32 @@ def test_late_prints_make_a_bar_only_if_their_minute_has_none(spark, tmp_path):
     apply_late_tolerant_batch(spark, out, _made_up_prints(spark, [20, 21, 100]), 1)
     bars = final_minute_bars(spark, out).collect()
     assert sorted(b.open for b in bars) == [10.0 + m for m in range(60)] and {b.prints for b in bars} == {1}
+
+
+def test_a_ledger_batch_reads_only_bars_it_can_change(spark, tmp_path, monkeypatch):
+    """Later, revised and late bars of made-up series give the ledger of the whole table."""
+    import barlytics.streaming.history as streams
+    from barlytics.sources.history import current_bars
+    rows = spark.range(1200).selectExpr(
+        "if(id % 2 = 0, 'A', 'B') AS symbol", "timestamp_seconds(86400 * (id div 2)) AS ts",
+        "100 + hash(id, 1) % 9 AS mid", "pmod(hash(id, 2), 100) / 100D AS part", "id AS batch_id").selectExpr(
+        "symbol", "ts", "mid + 0.5D AS open", "mid + 1D AS high", "mid + 0D AS low", "mid + part AS close",
+        "batch_id", "timestamp_seconds(batch_id) AS ingested_at")
+    day = F.col("batch_id") / 2
+    again = rows.withColumns({"close": F.col("low"), "batch_id": F.col("batch_id") + 5000,
+                              "ingested_at": F.timestamp_seconds(F.col("batch_id") + 5000)})
+    batches = [rows.where((day < 500) & (day != 300)), rows.where((day >= 500) & (day < 550)),
+               again.where("symbol = 'A'").where(day == 420),  # a revised bar
+               rows.where((day >= 300) & (day < 301)).unionByName(rows.where(day >= 550))]  # a late bar, and one sent again
+    seen = []
+    with_signals_of = streams.with_signals
+    monkeypatch.setattr(streams, "with_signals", lambda bars, params: seen.append(bars.count()) or with_signals_of(bars, params))
+    root, landed = str(tmp_path / "ledger"), None
+    for k, batch in enumerate(batches):
+        apply_ledger_batch(spark, root, batch, k, rows.schema)
+        landed = batch if landed is None else landed.unionByName(batch)
+        want = trade_ledger(with_signals(current_bars(landed)), 3)
+        got = current_ledger(spark, root)
+        assert want.count() > 20
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert seen[1] < 250 and seen[2] < 300
